@@ -2,8 +2,10 @@
 
 Each registered classifier is a built-in MLlib estimator with a default tuning
 grid. Tuning scores every grid point by mean weighted F1 over k folds of the
-training rows (``CrossValidator``), keeps the first best point on ties and
-refits it on all training rows; the multilayer perceptron is fitted once.
+training rows, keeps the first best point on ties and refits it on all
+training rows; the multilayer perceptron is fitted once. All (fold, grid
+point) fits are submitted together as concurrent Spark jobs, so small
+iterative fits overlap instead of queueing behind each other.
 Folds come from a keyed hash column when one is given, so they do not depend
 on partitioning; otherwise from a seeded random draw.
 """
@@ -11,6 +13,7 @@ on partitioning; otherwise from a seeded random draw.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model
@@ -25,8 +28,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The seven classifiers of a default comparison, in the order it runs them.
 SHIPPED_CLASSIFIERS = (
@@ -59,6 +63,9 @@ PERCEPTRON_MAX_ITER = 100
 PERCEPTRON_BLOCK_SIZE = 128
 PERCEPTRON_SEED = 1234
 
+# Most (fold, grid point) fits run at once during cross-validation.
+DEFAULT_CV_PARALLELISM = 8
+
 # Classifiers whose MLlib implementation supports two classes only.
 BINARY_ONLY = frozenset({"LinearSVC", "GBTClassifier"})
 
@@ -196,6 +203,7 @@ def tune(
     Scores are mean weighted F1 over the folds; the first best grid point wins
     ties. Raises :class:`NotEligible` for a binary-only classifier on another
     label. ``train`` should be persisted by the caller: every fold reads it.
+    ``parallelism`` caps the concurrent fits.
     """
     if name not in REGISTRY:
         raise ValueError(f"unknown classifier {name!r}")
@@ -216,23 +224,21 @@ def tune(
     evaluator = MulticlassClassificationEvaluator(
         metricName="f1", labelCol=label_col, predictionCol="prediction"
     )
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=maps,
-        evaluator=evaluator,
-        numFolds=folds,
-        seed=seed,
-        parallelism=parallelism or min(len(maps), 4),
-    )
-    if fold_col:
-        cv.setFoldCol(fold_col)
-    cv_model = cv.fit(train)
-    scores = [float(m) for m in cv_model.avgMetrics]
+    if isinstance(estimator, GBTClassifier) and set(grid) == {"maxIter"} and _deterministic_boosting(estimator):
+        scores = boosting_prefix_scores(
+            estimator, [int(v) for v in grid["maxIter"]], train, folds=folds, seed=seed,
+            fold_col=fold_col, parallelism=parallelism, features_col=features_col, label_col=label_col,
+        )
+    else:
+        scores = cross_validate(
+            estimator, maps, train, evaluator, folds=folds, seed=seed, fold_col=fold_col,
+            parallelism=parallelism,
+        )
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     points = [{p.name: float(v) for p, v in m.items()} for m in maps]
     return FittedClassifier(
         name,
-        cv_model.bestModel,
+        estimator.fit(train, maps[best]),
         list(feature_names),
         list(labels),
         best_params=points[best],
@@ -240,3 +246,122 @@ def tune(
         mean_scores=scores,
         best_index=best,
     )
+
+
+def with_folds(train: DataFrame, folds: int, seed: int, fold_col: str | None):
+    """``train`` and its fold column: ``fold_col`` if given, else a seeded uniform draw."""
+    if fold_col:
+        return train, F.col(fold_col)
+    data = train.withColumn("__cv_fold", F.floor(F.rand(seed) * folds).cast("int"))
+    return data, F.col("__cv_fold")
+
+
+def _deterministic_boosting(estimator: GBTClassifier) -> bool:
+    """Boosting without row or feature sampling: each round depends only on the
+    rounds before it, so the first k trees of a long fit are the k-round model."""
+    return (
+        estimator.getSubsamplingRate() == 1.0
+        and estimator.getFeatureSubsetStrategy() in ("all", "auto")
+        and not estimator.isSet(estimator.validationIndicatorCol)
+    )
+
+
+def boosting_prefix_scores(
+    estimator: GBTClassifier,
+    iterations: Sequence[int],
+    train: DataFrame,
+    folds: int = 4,
+    seed: int = 42,
+    fold_col: str | None = None,
+    parallelism: int | None = None,
+    features_col: str = "features",
+    label_col: str = "label",
+) -> list[float]:
+    """Mean weighted F1 over folds of boosted trees with each of ``iterations`` rounds.
+
+    Each fold is fitted once with the most rounds; the k-round model is the
+    first k trees of that ensemble (margin = Σ weight·tree, class 1 when the
+    margin is positive), so every grid point is scored from one fit per fold
+    with one aggregate over the fold's validation rows.
+    """
+    data, fold = with_folds(train, folds, seed, fold_col)
+    longest = max(iterations)
+
+    def run(f: int) -> list[float]:
+        model = estimator.fit(data.where(fold != f), {estimator.maxIter: longest})
+        valid = data.where(fold == f).select(F.col(label_col).alias("__label"), features_col)
+        weights = model.treeWeights
+        for i, tree in enumerate(model.trees):
+            valid = tree.copy().setFeaturesCol(features_col).setPredictionCol(f"__tree{i}").transform(valid)
+        points = []
+        for j, k in enumerate(iterations):
+            margin = sum((F.col(f"__tree{i}") * F.lit(weights[i]) for i in range(k)), F.lit(0.0))
+            points.append(
+                F.struct(F.lit(j).alias("point"), F.when(margin > 0, 1.0).otherwise(0.0).alias("prediction"))
+            )
+        counts = (
+            valid.select("__label", F.inline(F.array(*points)))
+            .groupBy("point", "__label", "prediction")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        return [
+            weighted_f1_from_counts(
+                {(r["__label"], r["prediction"]): r["n"] for r in counts if r["point"] == j}
+            )
+            for j in range(len(iterations))
+        ]
+
+    with ThreadPoolExecutor(max_workers=parallelism or folds) as pool:
+        per_fold = list(pool.map(run, range(folds)))
+    return [sum(scores[j] for scores in per_fold) / folds for j in range(len(iterations))]
+
+
+def weighted_f1_from_counts(counts: Mapping[tuple[float, float], int]) -> float:
+    """Weighted F1 from (label, prediction) → rows: Σ_c share_c × 2TP_c / (2TP_c + FP_c + FN_c)."""
+    total = sum(counts.values())
+    if total == 0:
+        return 0.0
+    labels = {lab for lab, _ in counts}
+    score = 0.0
+    for c in labels:
+        tp = counts.get((c, c), 0)
+        true_c = sum(n for (lab, _), n in counts.items() if lab == c)
+        pred_c = sum(n for (_, pred), n in counts.items() if pred == c)
+        if true_c + pred_c:
+            score += true_c / total * (2 * tp / (true_c + pred_c))
+    return score
+
+
+def cross_validate(
+    estimator: Estimator,
+    param_maps: list,
+    train: DataFrame,
+    evaluator,
+    folds: int = 4,
+    seed: int = 42,
+    fold_col: str | None = None,
+    parallelism: int | None = None,
+) -> list[float]:
+    """Mean evaluator score of each param map over ``folds`` folds of ``train``.
+
+    Each (fold, param map) pair is fitted on the other folds and scored on its
+    fold; all pairs run as concurrent Spark jobs over the one persisted
+    ``train`` (folds are filters, not copies). Folds come from ``fold_col``
+    when given, else from a seeded uniform draw per row.
+    """
+    data, fold = with_folds(train, folds, seed, fold_col)
+    tasks = [(f, j) for f in range(folds) for j in range(len(param_maps))]
+
+    def run(task: tuple[int, int]) -> float:
+        f, j = task
+        model = estimator.fit(data.where(fold != f), param_maps[j])
+        return float(evaluator.evaluate(model.transform(data.where(fold == f))))
+
+    workers = parallelism or min(len(tasks), DEFAULT_CV_PARALLELISM)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = list(pool.map(run, tasks))
+    totals = [0.0] * len(param_maps)
+    for (f, j), score in zip(tasks, results):
+        totals[j] += score
+    return [t / folds for t in totals]

@@ -11,6 +11,7 @@ on more than two classes) still gets a row, scored ``N/A``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -55,11 +56,20 @@ def parse_algorithms(algorithms) -> list[tuple[int, str]]:
     return entries
 
 
-def _repartition_for_training(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores; large inputs keep their partitioning."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+# Rows per partition of persisted training data. Iterative solvers run one
+# Spark job per step, so tiny partitions only add scheduling work; large inputs
+# get as many partitions as their size needs.
+TRAINING_ROWS_PER_PARTITION = 50_000
+
+
+def _sized_for_training(df: DataFrame, n_rows: int) -> DataFrame:
+    """Coalesce or spread ``df`` to about ``TRAINING_ROWS_PER_PARTITION`` rows per partition."""
+    target = max(1, -(-n_rows // TRAINING_ROWS_PER_PARTITION))
+    current = df.rdd.getNumPartitions()
+    if current > target:
+        return df.coalesce(target)
+    if current < target:
+        return df.repartition(target)
     return df
 
 
@@ -85,13 +95,17 @@ class TrainingSet:
     ) -> "TrainingSet":
         keys = [qcol(key)] if key else []
         cols = [*keys, "label", "features"] + ([fold_col] if fold_col else [])
-        data = _repartition_for_training(prepared.data)
-        train = data.where(F.col(split_col) == TRAIN).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-        test = (
-            data.where(F.col(split_col) == TEST)
-            .select(*keys, "label", "features")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        counts = {
+            r[split_col]: r["n"]
+            for r in prepared.data.groupBy(split_col).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        train = _sized_for_training(
+            prepared.data.where(F.col(split_col) == TRAIN).select(*cols), counts.get(TRAIN, 0)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        test = _sized_for_training(
+            prepared.data.where(F.col(split_col) == TEST).select(*keys, "label", "features"),
+            counts.get(TEST, 0),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         return cls(prepared, train, test, fold_col, key)
 
     @property
@@ -127,6 +141,14 @@ class TrainingSet:
             )
         return self.scores[name]
 
+    def score_all(self, names: Sequence[str], workers: int = 4, **fit_args) -> dict[str, float | None]:
+        """Tune and score several classifiers concurrently; returns name → accuracy."""
+        todo = [n for n in dict.fromkeys(names) if n not in self.scores]
+        if todo:
+            with ThreadPoolExecutor(max_workers=max(1, min(workers, len(todo)))) as pool:
+                list(pool.map(lambda n: self.score(n, **fit_args), todo))
+        return {n: self.scores[n] for n in names}
+
     def close(self) -> None:
         self.train.unpersist()
         self.test.unpersist()
@@ -229,12 +251,11 @@ def compare_classifiers(
         scale=scale,
     )
     try:
-        rows = []
-        for position, name in entries:
-            grid = (grids or {}).get(name)
-            rows.append(
-                (position, name, ts.score(name, grid=grid, folds=folds, seed=seed, parallelism=parallelism))
-            )
+        if grids:
+            for _, name in entries:
+                ts.score(name, grid=grids.get(name), folds=folds, seed=seed, parallelism=parallelism)
+        scores = ts.score_all([n for _, n in entries], folds=folds, seed=seed, parallelism=parallelism)
+        rows = [(position, name, scores[name]) for position, name in entries]
     except Exception:
         ts.close()
         raise

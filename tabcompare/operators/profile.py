@@ -9,6 +9,7 @@ turned into one row per column with ``inline`` rather than on the driver.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -130,6 +131,13 @@ def quantile_bounds(
     )
 
 
+def _ceil_fraction(p: float, n: Column) -> Column:
+    """ceil(p × n) in exact integer arithmetic, p taken as the decimal it is written as."""
+    frac = Fraction(repr(p))
+    num, den = frac.numerator, frac.denominator
+    return ((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long") if den > 1 else n * F.lit(num)
+
+
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probs: tuple[float, ...] = (0.01, 0.99)
 ) -> DataFrame:
@@ -161,7 +169,7 @@ def exact_quantiles(
                 *[
                     F.struct(
                         F.lit(i).alias("prob_index"),
-                        F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("n"))).alias("k"),
+                        F.greatest(F.lit(1), _ceil_fraction(p, F.col("n"))).alias("k"),
                     )
                     for i, p in enumerate(probs)
                 ]
@@ -274,16 +282,15 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def distinct_counts_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++), one aggregate."""
-    columns = df.columns
-    agg = df.agg(
-        *[
-            F.approx_count_distinct(qcol(c).cast("string"), rsd).alias(f"d{i}")
-            for i, c in enumerate(columns)
-        ]
-    )
-    return _per_column(agg, columns, {"approx_distinct": "d"}).select(
-        "column_name", F.col("approx_distinct").cast("bigint")
+    """Estimated distinct non-null values per column, compared as text (HyperLogLog++).
+
+    Values are unpivoted to (column, text) pairs and grouped by column, so one
+    small sketch per column is merged across tasks whatever the column count.
+    """
+    return (
+        _as_text_long(df, df.columns)
+        .groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
     )
 
 

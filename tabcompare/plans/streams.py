@@ -21,8 +21,9 @@ from tabcompare.streaming.scoring import save_fitted, start_scoring
 from tabcompare.workspace import work_path
 
 
-def _table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def _table_glob(name: str) -> str:
+    """File name pattern of a table's Parquet files inside the tables folder."""
+    return f"{name}.parquet"
 
 
 def streaming_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def streaming_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = passengers(spark, base_dir).schema
     root = work_path(spark, "stream-null-profile")
     query = start_null_profile(
-        spark, _table_path(base_dir, "passengers"), schema, f"{root}/out", f"{root}/checkpoint"
+        spark, base_dir, schema, f"{root}/out", f"{root}/checkpoint", glob=_table_glob("passengers")
     )
     query.awaitTermination()
     return read_null_profile(spark, f"{root}/out", schema.names)
@@ -42,12 +43,13 @@ def streaming_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "stream-csv-ingest")
     queries = start_csv_ingest(
         spark,
-        _table_path(base_dir, "manifest_lines"),
+        base_dir,
         line_schema,
         EXPORT_SCHEMA,
         f"{root}/rows",
         f"{root}/quarantine",
         f"{root}/checkpoint",
+        glob=_table_glob("manifest_lines"),
     )
     for q in queries:
         q.awaitTermination()
@@ -66,7 +68,7 @@ def streaming_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = passengers(spark, base_dir).schema
     query = start_scoring(
         spark,
-        _table_path(base_dir, "passengers"),
+        base_dir,
         schema,
         f"{root}/fitted",
         LogisticRegressionModel,
@@ -74,6 +76,7 @@ def streaming_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         [KEY, "recorded_at"],
         f"{root}/out",
         f"{root}/checkpoint",
+        glob=_table_glob("passengers"),
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out")

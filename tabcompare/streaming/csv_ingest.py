@@ -40,13 +40,17 @@ def start_csv_ingest(
     quarantine: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    glob: str | None = None,
 ):
     """Start ingesting line files from ``source``; returns (rows query, quarantine query).
 
     Processes what is available, then stops; run it again to take new files.
     """
     n_fields = len(record_schema.fields)
-    stream = spark.readStream.schema(line_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(line_schema).option("maxFilesPerTrigger", files_per_batch)
+    if glob:
+        stream = stream.option("pathGlobFilter", glob)
+    stream = stream.parquet(source)
     records = record_lines(stream)
     parsed = parse_csv_lines(well_formed(records, n_fields), schema=record_schema, keep_position=True)
     bad = malformed(records, n_fields).select("file_id", "line_no", "n_fields", "line")

@@ -31,13 +31,17 @@ def start_null_profile(
     output: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    glob: str | None = None,
 ):
     """Start counting nulls of Parquet files arriving at ``source``.
 
     Processes what is available, then stops; run it again to take new files.
     Returns the streaming query.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if glob:
+        stream = stream.option("pathGlobFilter", glob)
+    stream = stream.parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")

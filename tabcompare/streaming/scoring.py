@@ -34,6 +34,7 @@ def start_scoring(
     output: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    glob: str | None = None,
 ):
     """Start scoring Parquet files arriving at ``source``; returns the streaming query.
 
@@ -42,7 +43,10 @@ def start_scoring(
     """
     preparation = PipelineModel.load(f"{fitted_path}/preparation")
     model = model_class.load(f"{fitted_path}/model")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if glob:
+        stream = stream.option("pathGlobFilter", glob)
+    stream = stream.parquet(source)
     prepared = preparation.transform(stream).select(
         *[qcol(k) for k in keep], F.col(features_col).alias(model.getFeaturesCol())
     )
