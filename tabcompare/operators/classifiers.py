@@ -197,13 +197,16 @@ def tune(
     parallelism: int | None = None,
     features_col: str = "features",
     label_col: str = "label",
+    min_bins: int | None = None,
 ) -> FittedClassifier:
     """Tune ``name`` on ``train`` by k-fold cross-validation and refit the best point.
 
     Scores are mean weighted F1 over the folds; the first best grid point wins
     ties. Raises :class:`NotEligible` for a binary-only classifier on another
     label. ``train`` should be persisted by the caller: every fold reads it.
-    ``parallelism`` caps the concurrent fits.
+    ``parallelism`` caps the concurrent fits. ``min_bins`` raises tree bin
+    counts to the largest category count, which unscaled categorical features
+    need.
     """
     if name not in REGISTRY:
         raise ValueError(f"unknown classifier {name!r}")
@@ -220,6 +223,10 @@ def tune(
             name, estimator.fit(train), list(feature_names), list(labels), layers=layers
         )
     grid = dict(grid if grid is not None else DEFAULT_GRIDS[name])
+    if min_bins and estimator.hasParam("maxBins"):
+        estimator.setMaxBins(max(estimator.getMaxBins(), min_bins))
+        if "maxBins" in grid:
+            grid["maxBins"] = [max(int(v), min_bins) for v in grid["maxBins"]]
     maps = build_grid(spec, estimator, grid)
     evaluator = MulticlassClassificationEvaluator(
         metricName="f1", labelCol=label_col, predictionCol="prediction"

@@ -126,6 +126,7 @@ class TrainingSet:
                     seed=seed,
                     fold_col=self.fold_col,
                     parallelism=parallelism,
+                    min_bins=self.prepared.category_bins() if self.prepared.scaler_model() is None else None,
                 )
             except NotEligible:
                 return None

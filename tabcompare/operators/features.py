@@ -162,6 +162,13 @@ class FeaturePlan:
     clamp: bool = True
     outlier_sql: str | None = None
 
+    @property
+    def output_col(self) -> str:
+        """The vector column the pipeline ends with."""
+        if not self.scale:
+            return _RAW
+        return _FEATURES if self.clamp else _SCALED
+
     @property
     def categorical(self) -> list[Slot]:
         return [s for s in self.slots if s.role == CATEGORICAL]
@@ -188,14 +195,10 @@ class FeaturePlan:
             )
         inputs = [s.work_col if s.role == NUMERIC else s.indexed_col for s in self.slots]
         stages.append(VectorAssembler(inputCols=inputs, outputCol=_RAW, handleInvalid="error"))
-        last = _RAW
         if self.scale:
             stages.append(MinMaxScaler(inputCol=_RAW, outputCol=_SCALED))
-            last = _SCALED
             if self.clamp:
                 stages.append(ClampUnitInterval(inputCol=_SCALED, outputCol=_FEATURES))
-                last = _FEATURES
-        self.output_col = last
         return Pipeline(stages=stages)
 
 
@@ -251,6 +254,16 @@ class PreparedFeatures:
     def n_classes(self) -> int:
         return len(self.labels)
 
+    def category_bins(self) -> int:
+        """Largest category count of any indexed feature, the unseen index included."""
+        counts = [
+            len(labels) + 1
+            for stage in self.feature_model.stages
+            if stage.__class__.__name__ == "StringIndexerModel"
+            for labels in stage.labelsArray
+        ]
+        return max(counts, default=0)
+
     def scaler_model(self):
         for stage in self.feature_model.stages:
             if stage.__class__.__name__ == "MinMaxScalerModel":

@@ -81,3 +81,13 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
         (F.col("row_count") / total).alias("share"),
         (w == 1).alias("is_majority"),
     )
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by``, the first in that order (repeatable).
+
+    A top-n sort keeps only ``n`` rows per task before the final merge.
+    """
+    if order_by:
+        return df.orderBy(*[qcol(c) for c in order_by]).limit(n)
+    return df.limit(n)

@@ -239,7 +239,7 @@ def prepare_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first five rows of the training table in a repeatable order."""
     table = prepare_training_table(spark, base_dir)
-    return table.orderBy(KEY, "label", "features").limit(5)
+    return split.preview(table, 5, order_by=[KEY, "label", "features"])
 
 
 def distinct_counts_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -88,3 +88,16 @@ def test_comparison_table_and_result_text(spark):
     assert [(r.position, r.classifier) for r in rows] == [(1, "NaiveBayes"), (3, "LinearSVC")]
     for r in rows:
         assert r.result == str(r.accuracy_pct)[:5]
+
+
+def test_unscaled_trees_get_enough_bins(spark):
+    # Made-up rows: a string feature with more categories than the smallest bin count.
+    rows = [(i, f"v{i % 25}", float(i % 7), "a" if i % 25 < 12 else "b") for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, cat string, num double, target string")
+    ts = compare.build_training_set(df, "target", ["cat", "num"], key="id", scale=False)
+    try:
+        fitted = ts.fit("DecisionTreeClassifier", folds=2)
+        assert min(p["maxBins"] for p in fitted.grid) >= 26
+        assert ts.score("DecisionTreeClassifier") > 90
+    finally:
+        ts.close()
