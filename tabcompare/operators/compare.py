@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tabcompare.functions.columns import qcol
 from tabcompare.functions.scores import format_score
 from tabcompare.operators.classifiers import (
     KNOWN_CLASSIFIERS,
+    REGISTRY,
     FittedClassifier,
     NotEligible,
     eligibility,
@@ -32,7 +34,6 @@ from tabcompare.operators.evaluate import accuracy_pct
 from tabcompare.operators.features import PreparedFeatures, prepare_features
 from tabcompare.operators.split import TEST, TRAIN, fold_assignment, hash_split, random_split
 
-RESULT_SCHEMA = "position int, classifier string, accuracy_pct double, result string"
 
 
 def parse_algorithms(algorithms) -> list[tuple[int, str]]:
@@ -84,6 +85,7 @@ class TrainingSet:
     key: str | None = None
     fitted: dict[str, FittedClassifier] = field(default_factory=dict)
     scores: dict[str, float | None] = field(default_factory=dict)
+    _has_negative: bool | None = None
 
     @classmethod
     def from_prepared(
@@ -112,8 +114,22 @@ class TrainingSet:
     def n_classes(self) -> int:
         return self.prepared.n_classes
 
+    def has_negative_features(self) -> bool:
+        """Whether any training feature value is negative (one aggregate, remembered)."""
+        if self._has_negative is None:
+            smallest = self.train.agg(F.min(F.array_min(vector_to_array(F.col("features"))))).first()[0]
+            self._has_negative = smallest is not None and smallest < 0
+        return self._has_negative
+
     def fit(self, name: str, grid=None, folds: int = 4, seed: int = 42, parallelism: int | None = None) -> FittedClassifier | None:
-        """Tune one classifier (once per name); ``None`` if it cannot run on this label."""
+        """Tune one classifier (once per name); ``None`` if it cannot run on these rows.
+
+        Besides the label rule, a classifier that needs non-negative inputs
+        (multinomial Naive Bayes) is skipped when unscaled features go below 0.
+        """
+        if REGISTRY[name].needs_nonnegative and self.prepared.scaler_model() is None:
+            if self.has_negative_features():
+                return None
         if name not in self.fitted:
             try:
                 self.fitted[name] = tune(

@@ -101,3 +101,13 @@ def test_unscaled_trees_get_enough_bins(spark):
         assert ts.score("DecisionTreeClassifier") > 90
     finally:
         ts.close()
+
+
+def test_naive_bayes_skipped_on_negative_unscaled_features(spark):
+    # Made-up rows with a negative feature and scaling turned off.
+    rows = [(i, float(i % 9) - 4.0, "a" if i % 2 else "b") for i in range(120)]
+    df = spark.createDataFrame(rows, "id long, x double, target string")
+    table, ts = compare.compare_classifiers(df, "target", ["NaiveBayes"], ["x"], key="id", scale=False)
+    ts.close()
+    row = table.first()
+    assert row.accuracy_pct is None and row.result == "N/A"
