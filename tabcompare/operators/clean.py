@@ -218,3 +218,12 @@ def treat_outliers(
         *[qcol(k) for k in keep],
         *[fitted.expression(c).cast("double").alias(c) for c in columns],
     )
+
+
+def latest_records(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One row per ``key``: the row with the largest ``order_col`` (exact copies
+    collapse to one). ``max_by`` is a mergeable aggregate, so each task keeps
+    one candidate per key before the shuffle, however many rows a key has."""
+    others = [c for c in df.columns if c != key]
+    latest = F.max_by(F.struct(*[qcol(c) for c in others]), qcol(order_col))
+    return df.groupBy(qcol(key)).agg(latest.alias("__latest")).select(qcol(key), "__latest.*")

@@ -273,6 +273,12 @@ def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return split.split_summary(hash_split_rows(spark, base_dir), TARGET)
 
 
+def latest_passenger_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each passenger's latest record: repeats and re-recorded ids collapse to the
+    row with the latest ``recorded_at`` (rows equal in id and time are copies)."""
+    return clean.latest_records(passengers(spark, base_dir), KEY, "recorded_at")
+
+
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and share of each label value and the majority rate to beat."""
     return split.class_balance(passengers(spark, base_dir), TARGET)
