@@ -62,6 +62,11 @@ def parse_algorithms(algorithms) -> list[tuple[int, str]]:
 # get as many partitions as their size needs.
 TRAINING_ROWS_PER_PARTITION = 50_000
 
+# Above this many training rows one fit already occupies the cluster, and every
+# concurrent fit caches its own copy of its rows, so fits run (nearly) one at a
+# time; below it, concurrent fits hide the per-step scheduling latency.
+LARGE_TRAINING_ROWS = 20_000_000
+
 
 def _sized_for_training(df: DataFrame, n_rows: int) -> DataFrame:
     """Coalesce or spread ``df`` to about ``TRAINING_ROWS_PER_PARTITION`` rows per partition."""
@@ -83,6 +88,7 @@ class TrainingSet:
     test: DataFrame
     fold_col: str | None = None
     key: str | None = None
+    n_train: int = 0
     fitted: dict[str, FittedClassifier] = field(default_factory=dict)
     scores: dict[str, float | None] = field(default_factory=dict)
     _has_negative: bool | None = None
@@ -108,12 +114,16 @@ class TrainingSet:
             prepared.data.where(F.col(split_col) == TEST).select(*keys, "label", "features"),
             counts.get(TEST, 0),
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(prepared, train, test, fold_col, key)
+        return cls(prepared, train, test, fold_col, key, counts.get(TRAIN, 0))
 
     @property
     def n_classes(self) -> int:
         return self.prepared.n_classes
 
+    @property
+    def large(self) -> bool:
+        return self.n_train > LARGE_TRAINING_ROWS
+
     def has_negative_features(self) -> bool:
         """Whether any training feature value is negative (one aggregate, remembered)."""
         if self._has_negative is None:
@@ -141,7 +151,7 @@ class TrainingSet:
                     folds=folds,
                     seed=seed,
                     fold_col=self.fold_col,
-                    parallelism=parallelism,
+                    parallelism=parallelism or (2 if self.large else None),
                     min_bins=self.prepared.category_bins() if self.prepared.scaler_model() is None else None,
                 )
             except NotEligible:
@@ -161,6 +171,8 @@ class TrainingSet:
     def score_all(self, names: Sequence[str], workers: int = 4, **fit_args) -> dict[str, float | None]:
         """Tune and score several classifiers concurrently; returns name → accuracy."""
         todo = [n for n in dict.fromkeys(names) if n not in self.scores]
+        if self.large:
+            workers = 1
         if todo:
             with ThreadPoolExecutor(max_workers=max(1, min(workers, len(todo)))) as pool:
                 list(pool.map(lambda n: self.score(n, **fit_args), todo))
