@@ -353,3 +353,22 @@ def table_profile(df: DataFrame) -> DataFrame:
         .orderBy("position")
         .drop("position")
     )
+
+
+def repeat_profile(df: DataFrame, key: str, version_col: str) -> DataFrame:
+    """How often rows repeat: ``(rows, distinct_keys, copy_rows, rerecorded_keys)``.
+
+    ``copy_rows`` counts rows beyond the first of each (key, version) pair;
+    ``rerecorded_keys`` counts keys recorded under more than one version. Two
+    grouped passes with partial aggregation, so a hot key costs one row per task.
+    """
+    versions = df.groupBy(qcol(key), qcol(version_col)).agg(F.count(F.lit(1)).alias("n"))
+    per_key = versions.groupBy(qcol(key)).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions")
+    )
+    return per_key.agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
+        (F.sum("n") - F.sum("versions")).cast("bigint").alias("copy_rows"),
+        F.count_if(F.col("versions") > 1).cast("bigint").alias("rerecorded_keys"),
+    )

@@ -279,6 +279,11 @@ def latest_passenger_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.latest_records(passengers(spark, base_dir), KEY, "recorded_at")
 
 
+def passenger_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows are exact copies and how many passengers were re-recorded."""
+    return profile.repeat_profile(passengers(spark, base_dir), KEY, "recorded_at")
+
+
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and share of each label value and the majority rate to beat."""
     return split.class_balance(passengers(spark, base_dir), TARGET)
