@@ -198,6 +198,7 @@ def tune(
     features_col: str = "features",
     label_col: str = "label",
     min_bins: int | None = None,
+    refit_rows: DataFrame | None = None,
 ) -> FittedClassifier:
     """Tune ``name`` on ``train`` by k-fold cross-validation and refit the best point.
 
@@ -206,7 +207,8 @@ def tune(
     label. ``train`` should be persisted by the caller: every fold reads it.
     ``parallelism`` caps the concurrent fits. ``min_bins`` raises tree bin
     counts to the largest category count, which unscaled categorical features
-    need.
+    need. ``refit_rows`` are the same training rows, partitioned for fits
+    that run alone (the final refit and the single perceptron fit).
     """
     if name not in REGISTRY:
         raise ValueError(f"unknown classifier {name!r}")
@@ -220,7 +222,7 @@ def tune(
         layers = perceptron_layers(len(feature_names), n_classes)
         estimator.setLayers(layers)
         return FittedClassifier(
-            name, estimator.fit(train), list(feature_names), list(labels), layers=layers
+            name, estimator.fit(train if refit_rows is None else refit_rows), list(feature_names), list(labels), layers=layers
         )
     grid = dict(grid if grid is not None else DEFAULT_GRIDS[name])
     if min_bins and estimator.hasParam("maxBins"):
@@ -245,7 +247,7 @@ def tune(
     points = [{p.name: float(v) for p, v in m.items()} for m in maps]
     return FittedClassifier(
         name,
-        estimator.fit(train, maps[best]),
+        estimator.fit(train if refit_rows is None else refit_rows, maps[best]),
         list(feature_names),
         list(labels),
         best_params=points[best],

@@ -11,6 +11,7 @@ on more than two classes) still gets a row, scored ``N/A``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -67,6 +68,11 @@ TRAINING_ROWS_PER_PARTITION = 50_000
 # time; below it, concurrent fits hide the per-step scheduling latency.
 LARGE_TRAINING_ROWS = 20_000_000
 
+# Rows per partition for fits that run alone (final refits, the perceptron):
+# with the cores otherwise idle, finer partitions spread each solver step.
+# Derived from the row count, so results depend on the data, not the cluster.
+SOLO_FIT_ROWS_PER_PARTITION = 10_000
+
 
 def _sized_for_training(df: DataFrame, n_rows: int) -> DataFrame:
     """Coalesce or spread ``df`` to about ``TRAINING_ROWS_PER_PARTITION`` rows per partition."""
@@ -89,6 +95,8 @@ class TrainingSet:
     fold_col: str | None = None
     key: str | None = None
     n_train: int = 0
+    _solo_rows: DataFrame | None = None
+    _lock: threading.Lock = field(default_factory=threading.Lock)
     fitted: dict[str, FittedClassifier] = field(default_factory=dict)
     scores: dict[str, float | None] = field(default_factory=dict)
     _has_negative: bool | None = None
@@ -124,6 +132,20 @@ class TrainingSet:
     def large(self) -> bool:
         return self.n_train > LARGE_TRAINING_ROWS
 
+    def solo_rows(self) -> DataFrame:
+        """The training rows partitioned for a fit that runs alone."""
+        with self._lock:
+            return self._make_solo_rows()
+
+    def _make_solo_rows(self) -> DataFrame:
+        if self._solo_rows is None:
+            target = -(-self.n_train // SOLO_FIT_ROWS_PER_PARTITION)
+            if self.large or target <= self.train.rdd.getNumPartitions():
+                self._solo_rows = self.train
+            else:
+                self._solo_rows = self.train.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._solo_rows
+
     def has_negative_features(self) -> bool:
         """Whether any training feature value is negative (one aggregate, remembered)."""
         if self._has_negative is None:
@@ -153,6 +175,7 @@ class TrainingSet:
                     fold_col=self.fold_col,
                     parallelism=parallelism or (2 if self.large else None),
                     min_bins=self.prepared.category_bins() if self.prepared.scaler_model() is None else None,
+                    refit_rows=self.solo_rows(),
                 )
             except NotEligible:
                 return None
@@ -179,6 +202,8 @@ class TrainingSet:
         return {n: self.scores[n] for n in names}
 
     def close(self) -> None:
+        if self._solo_rows is not None and self._solo_rows is not self.train:
+            self._solo_rows.unpersist()
         self.train.unpersist()
         self.test.unpersist()
 
