@@ -308,44 +308,59 @@ def high_cardinality_columns(
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, role, nulls, distinct values, minimum and skewness.
 
-    Null counts, minimums and skewness come from one aggregate; distinct counts
-    from one grouped pass over (column, value) pairs.
+    Every value is unpivoted once into (column, text, minimum candidate, filled
+    value, null flag); one grouped aggregate gives nulls, minimums and skewness,
+    and one grouped pass over distinct (column, text) pairs gives the distinct
+    counts. The expressions keep the same size however many columns there are.
     """
     fields = df.schema.fields
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
+    structs = []
+    for f in fields:
         c = qcol(f.name)
-        exprs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if column_role(f.dataType) == NUMERIC:
-            v = numeric_value(df, f.name)
-            if is_fractional(f.dataType):
-                v = F.when(~F.isnan(v), v)
-            exprs.append(F.min(v).alias(f"m{i}"))
-            exprs.append(F.skewness(filled_value(df, f.name)).alias(f"s{i}"))
-        else:
-            exprs.append(F.lit(None).cast("double").alias(f"m{i}"))
-            exprs.append(F.lit(None).cast("double").alias(f"s{i}"))
-    names = [f.name for f in fields]
-    base = _per_column(
-        df.agg(*exprs), names, {"null_count": "n", "minimum": "m", "skewness": "s"}
+        numeric = column_role(f.dataType) == NUMERIC
+        v = numeric_value(df, f.name) if numeric else F.lit(None).cast("double")
+        if numeric and is_fractional(f.dataType):
+            v = F.when(~F.isnan(v), v)
+        structs.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                c.cast("string").alias("value"),
+                v.alias("m"),
+                (filled_value(df, f.name) if numeric else F.lit(None).cast("double")).alias("f"),
+                c.isNull().alias("is_null"),
+            )
+        )
+    long = df.select(F.inline(F.array(*structs)))
+    stats = long.groupBy("column_name").agg(
+        F.count_if("is_null").cast("bigint").alias("null_count"),
+        F.min("m").alias("minimum"),
+        F.skewness("f").alias("skewness"),
     )
+    distinct = (
+        long.where(F.col("value").isNotNull())
+        .select("column_name", "value")
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
+    # One row per column: small by construction.
     kinds = df.sparkSession.createDataFrame(
         [
-            (f.name, sql_type_name(f.dataType), column_role(f.dataType))
-            for f in fields
+            (i, f.name, sql_type_name(f.dataType), column_role(f.dataType))
+            for i, f in enumerate(fields)
         ],
-        "column_name string, data_type string, role string",
+        "position int, column_name string, data_type string, role string",
     )
-    distinct = distinct_counts(df, names)
     return (
-        base.join(F.broadcast(kinds), "column_name")
+        F.broadcast(kinds)
+        .join(stats, "column_name")
         .join(distinct, "column_name", "left")
         .select(
             "position",
             "column_name",
             "data_type",
             "role",
-            F.col("null_count").cast("bigint").alias("null_count"),
+            "null_count",
             F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
             "minimum",
             "skewness",
