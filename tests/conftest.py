@@ -38,7 +38,7 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-# Small mixed-type table with a null target, an unsupported date column, a
+# Made-up small mixed-type table for the tests, with a null target, an unsupported date column, a
 # constant column and a right-skewed column with values below -1.
 MIXED_CSV = """row_id,Survived,tier,port,age,fare,balance,member,booked,const
 1,0,3,S,22,7.25,-5.5,false,2020-01-01,1
