@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabcompare.llm.byte_bpe import decode_tokens, encode_texts
 from tabcompare.llm.jobs import multilingual_vocabulary
-from tabcompare.llm.line_quality import clean_lines
+from tabcompare.llm.line_quality import keep_clean
 from tabcompare.llm.mixing import mix_sources
 from tabcompare.llm.near_duplicates import mark_near_duplicates
 from tabcompare.llm.personal_data import mask_personal_data
@@ -28,8 +28,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and failing lines of the others."""
-    judged = clean_lines(docs).where("kept").withColumn("text", F.col("clean_text"))
-    return _with_length(judged.select(docs.columns))
+    return _with_length(keep_clean(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

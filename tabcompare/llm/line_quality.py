@@ -65,8 +65,12 @@ def count_chars(text: Column, char_class: str) -> Column:
 
 def window_hashes(tokens: Column, width: int) -> Column:
     """Hash of every run of ``width`` words; none if there are fewer words."""
-    hashes = F.transform(tokens, lambda w, i: F.xxhash64(w, *[F.get(tokens, i + k) for k in range(1, width)]))
-    return F.slice(hashes, F.lit(1), F.greatest(F.size(tokens) - (width - 1), F.lit(0)))
+
+    def hashes(t: Column) -> Column:
+        every = F.transform(t, lambda w, i: F.xxhash64(w, *[F.get(t, i + k) for k in range(1, width)]))
+        return F.slice(every, F.lit(1), F.greatest(F.size(t) - (width - 1), F.lit(0)))
+
+    return let(tokens, hashes)
 
 
 def repeated_words(windows: Column, width: int) -> Column:
@@ -158,3 +162,11 @@ def clean_lines(df: DataFrame, text_col: str = "text", rules: LineRules | None =
             "kept": ~base_failed & (rest >= (1 - rules.max_lost_share) * whole),
         }
     ).drop("__words", "__lines", "__windows", "__first", "__good")
+
+
+def keep_clean(df: DataFrame, text_col: str = "text", rules: LineRules | None = None) -> DataFrame:
+    """The documents that pass, in their own columns, without their failing lines."""
+    judged = clean_lines(df, text_col, rules)
+    row = F.struct(*[(F.col("clean_text") if c == text_col else df[c]).alias(c) for c in df.columns])
+    # A filter on the verdict would be moved below the measurements and repeat them.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array(row))))
