@@ -192,9 +192,12 @@ def links_of_apart(placed: DataFrame, described: DataFrame, banding: Banding) ->
     compared with each other and with that group in packs of bounded size, so a large
     group is spread over many tasks and pairs never become rows.
     """
+    sizes = placed.select("group", "id").distinct().groupBy("group").agg(F.count("*").alias("size"))
+    # The largest group of all that meet in a band: one family of texts then has one centre.
     mixed = (
-        placed.groupBy("band")
-        .agg(F.min("group").alias("g"), F.max("group").alias("h"), F.mode("group").alias("main"))
+        placed.join(sizes, "group")
+        .groupBy("band")
+        .agg(F.min("group").alias("g"), F.max("group").alias("h"), F.max(F.struct("size", "group"))["group"].alias("main"))
         .where("g != h").select("band", "main")
     )
     around = placed.join(mixed, "band").select("main", "id", "group").distinct().join(described, "id")
