@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def _repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
             first = np.flatnonzero(new)
             several = docs[np.append(first[1:], len(keys)) - 1] != docs[first]
             here = several[np.cumsum(new) - 1]
-            rows = [(None, doc, k.tobytes(), None) for doc, k in _grouped(docs[here], keys[here])]
+            rows = [(doc % parts, doc, k.tobytes(), None) for doc, k in _grouped(docs[here], keys[here])]
             keys, asking = keys[first], np.where(several, -1, docs[first])
             part = (keys >> np.uint64(32)).astype(np.int64) * parts >> 32
             small = np.int32 if asking.max() < 1 << 31 else np.int64
@@ -121,6 +122,10 @@ def _repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
             yield from flush()
 
     def meet(table: pa.Table) -> pa.Table:
+        settled = table.filter(pc.is_valid(table["doc"])).select(["doc", "hashes"]).rename_columns(["doc", "anchors"])
+        table = table.filter(pc.is_null(table["doc"]))
+        if not len(table):
+            return settled
         hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]]
         docs = [
             np.frombuffer(d.as_buffer(), np.int32 if len(d.as_buffer()) == 4 * len(h) else np.int64).astype(np.int64)
@@ -136,12 +141,13 @@ def _repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
         low, high = np.minimum.reduceat(docs, first), np.maximum.reduceat(docs, first)
         shared = ((low < high) | (low < 0) & (np.bincount(group) > 1))[group] & (docs >= 0)
         rows = [(doc, k.tobytes()) for doc, k in _grouped(docs[shared], keys[shared])]
-        return pa.table({"doc": pa.array([r[0] for r in rows], pa.int64()), "anchors": pa.array([r[1] for r in rows], pa.binary())})
+        answers = pa.table({"doc": pa.array([r[0] for r in rows], pa.int64()), "anchors": pa.array([r[1] for r in rows], pa.binary())})
+        return pa.concat_tables([settled, answers])
 
-    dealt = documents.mapInArrow(deal, "part int, doc long, hashes binary, docs binary").checkpoint()
-    answers = dealt.where("part IS NOT NULL").groupBy("part").applyInArrow(meet, "doc long, anchors binary")
-    known = dealt.where("part IS NULL").select("doc", F.col("hashes").alias("anchors"))
-    return known.unionByName(answers).groupBy("doc").agg(F.collect_list("anchors").alias("anchors"))
+    # What a task has settled travels with the rest, so that the texts are read once.
+    dealt = documents.mapInArrow(deal, "part int, doc long, hashes binary, docs binary")
+    answers = dealt.groupBy("part").applyInArrow(meet, "doc long, anchors binary")
+    return answers.groupBy("doc").agg(F.collect_list("anchors").alias("anchors"))
 
 
 # ---- Sorted runs -------------------------------------------------------------
@@ -228,7 +234,7 @@ def _send_runs(strings: list[np.ndarray], items: list[np.ndarray], bounds: np.nd
     first_doc = item["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
     settled = item["doc"] > first_doc
     rows = [
-        (None, doc, a.astype(np.int32).tobytes(), n.astype(np.int32).tobytes())
+        (doc % (len(bounds) + 1), doc, a.astype(np.int32).tobytes(), n.astype(np.int32).tobytes())
         for doc, a, n in _grouped(item["doc"][settled], item["at"][settled], text[settled, -1])
     ]
     text, item = text[~settled], item[~settled]
@@ -270,6 +276,8 @@ def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 
 def _merge(table: pa.Table, keep_first: bool) -> pa.Table:
     """Spans that an earlier document has; with ``keep_first`` also every string's first holder."""
+    settled = table.filter(pc.is_valid(table["doc"]))
+    table = table.filter(pc.is_null(table["doc"]))
     runs, items, texts = [], [], []
     for x, y in zip(table["x"], table["y"], strict=True):
         item = np.frombuffer(y.as_buffer(), _ITEM)
@@ -302,7 +310,10 @@ def _merge(table: pa.Table, keep_first: bool) -> pa.Table:
         rows.append((int(item["doc"]), item["at"].tobytes(), None, int(item["anchor"].view(np.int64)), text[: text[-1]].tobytes()))
     kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
     columns = list(zip(*rows, strict=True)) or [()] * 5
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc", "starts", "lengths", "anchor", "string"])
+    names = ["doc", "starts", "lengths", "anchor", "string"]
+    merged = pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+    none = [pa.nulls(len(settled), k) for k in kinds[3:]]
+    return pa.concat_tables([pa.table([settled["doc"], settled["x"], settled["y"], *none], names=names), merged])
 
 
 _MERGED_SQL = "doc long, starts binary, lengths binary, anchor long, string binary"
@@ -357,12 +368,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         return _runs(slices(), bounds)
 
     def sort(sent: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
-        sent = sent.checkpoint()
-        merged = sent.where("part IS NOT NULL").groupBy("part").applyInArrow(lambda t: _merge(t, keep_first), _MERGED_SQL)
+        merged = sent.groupBy("part").applyInArrow(lambda t: _merge(t, keep_first), _MERGED_SQL)
         if keep_first:
             merged = merged.checkpoint()
-        inside = sent.where("part IS NULL").select("doc", F.col("x").alias("starts"), F.col("y").alias("lengths"))
-        return inside.unionByName(merged.where("string IS NULL").select("doc", "starts", "lengths")), merged.where("string IS NOT NULL")
+        return merged.where("string IS NULL").select("doc", "starts", "lengths"), merged.where("string IS NOT NULL")
 
     candidates = documents.join(_repeated_anchors(documents, parts), "doc").select("doc", "text", "anchors")
     whole, firsts = sort(candidates.mapInArrow(cut, _SENT_SQL), keep_first=True)
