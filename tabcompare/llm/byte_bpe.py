@@ -35,10 +35,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces remembered by a worker, and the longest that is.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 200_000
 REMEMBERED_CHARS = 48
 #: Texts are split in runs of about this many characters.
-RUN_CHARS = 1_000_000
+RUN_CHARS = 300_000
 
 
 def byte_characters() -> list[str]:

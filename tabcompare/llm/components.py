@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tabcompare.workspace import checkpoint_root
 
 
-def _to_smallest(directed: DataFrame, larger_only: bool) -> DataFrame:
+#: Edges in one partition; few edges in many partitions are mostly small files.
+PARTITION_EDGES = 200_000
+
+
+def _to_smallest(directed: DataFrame, larger_only: bool, parts: int) -> DataFrame:
     """Link the neighbours ``v`` of every ``u`` to the smallest of them and ``u`` itself."""
     smallest = directed.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
     linked = directed.join(smallest, "u")
@@ -16,7 +20,7 @@ def _to_smallest(directed: DataFrame, larger_only: bool) -> DataFrame:
         linked = linked.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
         linked = linked.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
-    return linked.where("u > v").distinct()
+    return linked.where("u > v").distinct().coalesce(parts)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
@@ -37,10 +41,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         .distinct()
         .checkpoint()
     )
+    parts = stars.count() // PARTITION_EDGES + 1
+    stars = stars.coalesce(parts)
     state = None
     for _ in range(max_rounds):
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        stars = _to_smallest(_to_smallest(both, larger_only=True), larger_only=False).checkpoint()
+        stars = _to_smallest(_to_smallest(both, True, parts), False, parts).checkpoint()
         new = stars.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(1 << 40)))).head()
         if new == state:
             break

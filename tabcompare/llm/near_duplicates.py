@@ -37,7 +37,7 @@ from tabcompare.workspace import checkpoint_root
 
 
 #: Rounds in which the texts of a band are compared with one of them.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 #: Texts still apart are compared in packs of about this many bytes of shingle sets.
 PACK_BYTES = 1 << 20
 
