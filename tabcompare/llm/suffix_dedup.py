@@ -30,11 +30,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcompare.llm.textbytes import Hasher, text_slices
-from tabcompare.workspace import checkpoint_root
+from tabcompare.workspace import checkpoint_root, work_path
 
 STRING_BYTES = 50
 ANCHOR_BYTES = 24
@@ -243,7 +244,9 @@ def _send_runs(strings: list[np.ndarray], items: list[np.ndarray], bounds: np.nd
     for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
         if a < b:
             shared, rest = front_code(text[a:b])
-            rows.append((p, None, shared.tobytes() + rest.tobytes(), item[a:b].tobytes()))
+            # Sorted text and numbers of one kind side by side compress well.
+            columns = b"".join(item[name][a:b].tobytes() for name, _ in _ITEM)
+            rows.append((p, None, zstandard.compress(shared.tobytes() + rest.tobytes(), 1), zstandard.compress(columns, 1)))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
 
@@ -280,8 +283,12 @@ def _merge(table: pa.Table, keep_first: bool) -> pa.Table:
     table = table.filter(pc.is_null(table["doc"]))
     runs, items, texts = [], [], []
     for x, y in zip(table["x"], table["y"], strict=True):
-        item = np.frombuffer(y.as_buffer(), _ITEM)
-        coded = np.frombuffer(x.as_buffer(), np.uint8)
+        columns = zstandard.decompress(y.as_py())
+        item, begin = np.zeros(len(columns) // 20, _ITEM), 0
+        for name, kind in _ITEM:
+            item[name] = np.frombuffer(columns, kind, len(item), begin)
+            begin += item[name].nbytes
+        coded = np.frombuffer(zstandard.decompress(x.as_py()), np.uint8)
         shared = coded[: len(item)]
         text = front_decode(shared, coded[len(item) :])
         data = text.tobytes()
@@ -370,7 +377,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     def sort(sent: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
         merged = sent.groupBy("part").applyInArrow(lambda t: _merge(t, keep_first), _MERGED_SQL)
         if keep_first:
-            merged = merged.checkpoint()
+            # A compressed table takes a fraction of a checkpoint's room.
+            path = work_path(spark, "suffixes")
+            merged.write.option("compression", "zstd").parquet(path)
+            merged = spark.read.parquet(path)
         return merged.where("string IS NULL").select("doc", "starts", "lengths"), merged.where("string IS NOT NULL")
 
     candidates = documents.join(_repeated_anchors(documents, parts), "doc").select("doc", "text", "anchors")
