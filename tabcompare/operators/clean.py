@@ -184,26 +184,20 @@ class OutlierTreatment:
         """Apply the treatment in one projection; other columns pass through."""
         return df.select(*[self.expression(c) for c in df.columns])
 
-    def sql_statement(self, columns: Sequence[str]) -> str:
-        """The treatment as a ``SQLTransformer`` statement over ``columns``, for use in a pipeline."""
-        treated = {column: (treatment, lo, hi) for column, treatment, lo, hi in self.steps}
-        parts = []
-        for column in columns:
+    def sql_statement(self) -> str:
+        """The treatment as a ``SQLTransformer`` statement that keeps all other columns, for use in a pipeline."""
+        names, parts = [], []
+        for column, treatment, lo, hi in self.steps:
             c = "`" + column.replace("`", "``") + "`"
-            treatment, lo, hi = treated.get(column, ("none", 0.0, 0.0))
             clipped = (
                 f"CASE WHEN CAST({c} AS DOUBLE) < {lo!r}D THEN {lo!r}D "
                 f"WHEN CAST({c} AS DOUBLE) > {hi!r}D THEN {hi!r}D ELSE CAST({c} AS DOUBLE) END"
             )
-            if treatment == "log":
-                parts.append(f"log1p({clipped}) AS {c}")
-            elif treatment == "exp":
-                parts.append(f"exp({clipped}) AS {c}")
-            elif treatment == "clip":
-                parts.append(f"{clipped} AS {c}")
-            else:
-                parts.append(c)
-        return f"SELECT {', '.join(parts)} FROM __THIS__"
+            treated = {"log": f"log1p({clipped})", "exp": f"exp({clipped})", "clip": clipped}.get(treatment)
+            if treated:
+                names.append(c)
+                parts.append(f", {treated} AS {c}")
+        return f"SELECT *{f' EXCEPT ({chr(44).join(names)})' if names else ''}{''.join(parts)} FROM __THIS__"
 
 
 def treat_outliers(
@@ -225,5 +219,7 @@ def latest_records(df: DataFrame, key: str, order_col: str) -> DataFrame:
     collapse to one). ``max_by`` is a mergeable aggregate, so each task keeps
     one candidate per key before the shuffle, however many rows a key has."""
     others = [c for c in df.columns if c != key]
-    latest = F.max_by(F.struct(*[qcol(c) for c in others]), qcol(order_col))
+    # A row without an order value comes before all others, but counts if there is no other.
+    order = F.struct(qcol(order_col).isNotNull(), qcol(order_col))
+    latest = F.max_by(F.struct(*[qcol(c) for c in others]), order)
     return df.groupBy(qcol(key)).agg(latest.alias("__latest")).select(qcol(key), "__latest.*")

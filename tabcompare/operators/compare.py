@@ -34,6 +34,7 @@ from tabcompare.operators.clean import fill_nulls
 from tabcompare.operators.evaluate import accuracy_pct
 from tabcompare.operators.features import PreparedFeatures, prepare_features
 from tabcompare.operators.split import TEST, TRAIN, fold_assignment, hash_split, random_split
+from tabcompare.workspace import checkpoint_root
 
 
 
@@ -100,6 +101,7 @@ class TrainingSet:
     fitted: dict[str, FittedClassifier] = field(default_factory=dict)
     scores: dict[str, float | None] = field(default_factory=dict)
     _has_negative: bool | None = None
+    _asked: dict[str, tuple] = field(default_factory=dict)
 
     @classmethod
     def from_prepared(
@@ -154,7 +156,7 @@ class TrainingSet:
         return self._has_negative
 
     def fit(self, name: str, grid=None, folds: int = 4, seed: int = 42, parallelism: int | None = None) -> FittedClassifier | None:
-        """Tune one classifier (once per name); ``None`` if it cannot run on these rows.
+        """Tune one classifier, again if asked for another grid; ``None`` if it cannot run on these rows.
 
         Besides the label rule, a classifier that needs non-negative inputs
         (multinomial Naive Bayes) is skipped when unscaled features go below 0.
@@ -162,7 +164,10 @@ class TrainingSet:
         if REGISTRY[name].needs_nonnegative and self.prepared.scaler_model() is None:
             if self.has_negative_features():
                 return None
-        if name not in self.fitted:
+        asked = repr(grid), folds, seed
+        if name not in self.fitted or (grid is not None and self._asked.get(name) != asked):
+            self.scores.pop(name, None)
+            self._asked[name] = asked
             try:
                 self.fitted[name] = tune(
                     name,
@@ -219,6 +224,7 @@ def build_training_set(
     fit_on: str = "train",
     fractional: str = "double",
     scale: bool = True,
+    treat_outliers: bool = False,
     split_salt: str = "42",
     fold_salt: str = "7",
     keyed_folds: bool = True,
@@ -251,6 +257,9 @@ def build_training_set(
             fold_col = "__fold"
     else:
         rows = random_split(rows, seed=seed)
+    # A random draw depends on how rows are laid out; stored once, every later pass sees the same split.
+    checkpoint_root(df.sparkSession)
+    rows = rows.checkpoint()
     prepared = prepare_features(
         rows,
         target,
@@ -259,6 +268,7 @@ def build_training_set(
         fit_on=fit_on,
         fractional=fractional,
         scale=scale,
+        treat_outliers=treat_outliers,
         keep=[c for c in (key, fold_col) if c],
     )
     return TrainingSet.from_prepared(prepared, fold_col=fold_col, key=key)

@@ -292,7 +292,7 @@ def fit_feature_model(
         cleaned = plan.clean_stage().transform(df)
         numeric = [s.work_col for s in slots if s.role == NUMERIC]
         treatment = OutlierTreatment.fit(cleaned, numeric)
-        plan.outlier_sql = treatment.sql_statement(cleaned.columns)
+        plan.outlier_sql = treatment.sql_statement()
     model = plan.pipeline().fit(df)
     return model, plan.output_col
 

@@ -286,9 +286,12 @@ def distinct_counts_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
 
     Values are unpivoted to (column, text) pairs and grouped by column, so one
     small sketch per column is merged across tasks whatever the column count.
+    A column without values, also of an empty table, has 0.
     """
+    names = [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value")) for c in df.columns]
     return (
         _as_text_long(df, df.columns)
+        .unionByName(df.sparkSession.range(1).select(F.inline(F.array(*names))))
         .groupBy("column_name")
         .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
     )

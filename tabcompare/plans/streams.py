@@ -21,18 +21,24 @@ from tabcompare.streaming.scoring import save_fitted, start_scoring
 from tabcompare.workspace import work_path
 
 
-def _table_glob(name: str) -> str:
-    """File name pattern of a table's Parquet files inside the tables folder."""
-    return f"{name}.parquet"
+def _arriving(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder to stream a table from, and the pattern of its file names there.
+
+    A table is either one file in the tables folder or a folder of part files.
+    """
+    file_name = f"{name}.parquet"
+    files = read_table(spark, base_dir, name).inputFiles()
+    if files and not files[0].endswith(f"/{file_name}"):
+        return f"{base_dir.rstrip('/')}/{file_name}", "*.parquet"
+    return base_dir, file_name
 
 
 def streaming_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """A running null profile of passengers as its rows arrive."""
     schema = passengers(spark, base_dir).schema
     root = work_path(spark, "stream-null-profile")
-    query = start_null_profile(
-        spark, base_dir, schema, f"{root}/out", f"{root}/checkpoint", glob=_table_glob("passengers")
-    )
+    source, files = _arriving(spark, base_dir, "passengers")
+    query = start_null_profile(spark, source, schema, f"{root}/out", f"{root}/checkpoint", glob=files)
     query.awaitTermination()
     return read_null_profile(spark, f"{root}/out", schema.names)
 
@@ -41,15 +47,16 @@ def streaming_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """CSV export lines ingested into a typed table; malformed lines quarantined."""
     line_schema = read_table(spark, base_dir, "manifest_lines").schema
     root = work_path(spark, "stream-csv-ingest")
+    source, files = _arriving(spark, base_dir, "manifest_lines")
     queries = start_csv_ingest(
         spark,
-        base_dir,
+        source,
         line_schema,
         EXPORT_SCHEMA,
         f"{root}/rows",
         f"{root}/quarantine",
         f"{root}/checkpoint",
-        glob=_table_glob("manifest_lines"),
+        glob=files,
     )
     for q in queries:
         q.awaitTermination()
@@ -66,9 +73,10 @@ def streaming_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_path(spark, "stream-scoring")
     save_fitted(ts.prepared.feature_model, fitted.model, f"{root}/fitted")
     schema = passengers(spark, base_dir).schema
+    source, files = _arriving(spark, base_dir, "passengers")
     query = start_scoring(
         spark,
-        base_dir,
+        source,
         schema,
         f"{root}/fitted",
         LogisticRegressionModel,
@@ -76,7 +84,7 @@ def streaming_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
         [KEY, "recorded_at"],
         f"{root}/out",
         f"{root}/checkpoint",
-        glob=_table_glob("passengers"),
+        glob=files,
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out")
