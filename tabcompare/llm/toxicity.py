@@ -52,7 +52,7 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
 
     def marking(own: int) -> list[str]:
         rate = lambda term, c: (inside[c][term] + 0.5) / (sizes[c] + 1)
-        enough = max(3, sizes[own] // 50)
+        enough = max(6, sizes[own] // 50)
         lift = {t: rate(t, own) / rate(t, 1 - own) for t, n in inside[own].items() if n >= enough and len(t) >= 4}
         return sorted((t for t, x in lift.items() if x >= 20), key=lambda t: (-lift[t], t))
 
