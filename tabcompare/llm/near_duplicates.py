@@ -40,6 +40,8 @@ from tabcompare.workspace import checkpoint_root
 HUB_ROUNDS = 1
 #: Texts still apart are compared in packs of about this many bytes of shingle sets.
 PACK_BYTES = 1 << 20
+#: Shares in which the texts around one group are dealt to tasks.
+SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -202,8 +204,11 @@ def links_of_apart(placed: DataFrame, described: DataFrame, banding: Banding) ->
     )
     around = placed.join(mixed, "band").select("main", "id", "group").distinct().join(described, "id")
     packs = around.groupBy("main").agg(F.ceil(F.sum(F.length("set") + 256) / PACK_BYTES).alias("packs"))
+    # Salted, as one family may hold a large part of all texts.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     packed = (
-        around.join(packs, "main")
+        around.withColumn("salt", F.pmod(F.xxhash64("id", F.lit("salt")), F.lit(SALTS)).cast("int"))
+        .join(packs.select("main", "packs", salts), ["main", "salt"])
         .withColumn("apart", F.col("group") != F.col("main"))
         .groupBy("main", "apart", F.pmod(F.xxhash64("id"), F.col("packs")).alias("pack"))
         .agg(F.collect_list(F.struct("id", F.xxhash64("group").alias("g"), "sketch", "set")).alias("texts"))
