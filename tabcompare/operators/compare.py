@@ -37,7 +37,6 @@ from tabcompare.operators.split import TEST, TRAIN, fold_assignment, hash_split,
 from tabcompare.workspace import checkpoint_root
 
 
-
 def parse_algorithms(algorithms) -> list[tuple[int, str]]:
     """Turn a settings list into ``(position, name)`` entries, rejecting unknown names.
 
@@ -59,31 +58,22 @@ def parse_algorithms(algorithms) -> list[tuple[int, str]]:
     return entries
 
 
-# Rows per partition of persisted training data. Iterative solvers run one
-# Spark job per step, so tiny partitions only add scheduling work; large inputs
-# get as many partitions as their size needs.
-TRAINING_ROWS_PER_PARTITION = 50_000
-
-# Above this many training rows one fit already occupies the cluster, and every
-# concurrent fit caches its own copy of its rows, so fits run (nearly) one at a
-# time; below it, concurrent fits hide the per-step scheduling latency.
-LARGE_TRAINING_ROWS = 20_000_000
+# Rows per partition of persisted training data. Iterative solvers run one Spark
+# job per step, so tiny partitions only add scheduling work.
+PARTITION_ROWS = 50_000
 
-# Rows per partition for fits that run alone (final refits, the perceptron):
-# with the cores otherwise idle, finer partitions spread each solver step.
-# Derived from the row count, so results depend on the data, not the cluster.
-SOLO_FIT_ROWS_PER_PARTITION = 10_000
+# The same for fits that run alone (final refits, the perceptron): with the cores
+# otherwise idle, finer partitions spread each solver step.
+REFIT_PARTITION_ROWS = 10_000
 
 
-def _sized_for_training(df: DataFrame, n_rows: int) -> DataFrame:
-    """Coalesce or spread ``df`` to about ``TRAINING_ROWS_PER_PARTITION`` rows per partition."""
-    target = max(1, -(-n_rows // TRAINING_ROWS_PER_PARTITION))
+def _partitioned(df: DataFrame, n_rows: int, partition_rows: int) -> DataFrame:
+    """``df`` in partitions of about ``partition_rows`` rows."""
+    target = max(1, -(-n_rows // partition_rows))
     current = df.rdd.getNumPartitions()
     if current > target:
         return df.coalesce(target)
-    if current < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(target) if current < target else df
 
 
 @dataclass
@@ -96,6 +86,7 @@ class TrainingSet:
     fold_col: str | None = None
     key: str | None = None
     n_train: int = 0
+    refit_partition_rows: int = REFIT_PARTITION_ROWS
     _solo_rows: DataFrame | None = None
     _lock: threading.Lock = field(default_factory=threading.Lock)
     fitted: dict[str, FittedClassifier] = field(default_factory=dict)
@@ -110,6 +101,8 @@ class TrainingSet:
         split_col: str = "split",
         fold_col: str | None = None,
         key: str | None = None,
+        partition_rows: int = PARTITION_ROWS,
+        refit_partition_rows: int = REFIT_PARTITION_ROWS,
     ) -> "TrainingSet":
         keys = [qcol(key)] if key else []
         cols = [*keys, "label", "features"] + ([fold_col] if fold_col else [])
@@ -117,23 +110,20 @@ class TrainingSet:
             r[split_col]: r["n"]
             for r in prepared.data.groupBy(split_col).agg(F.count(F.lit(1)).alias("n")).collect()
         }
-        train = _sized_for_training(
-            prepared.data.where(F.col(split_col) == TRAIN).select(*cols), counts.get(TRAIN, 0)
+        train = _partitioned(
+            prepared.data.where(F.col(split_col) == TRAIN).select(*cols), counts.get(TRAIN, 0), partition_rows
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        test = _sized_for_training(
+        test = _partitioned(
             prepared.data.where(F.col(split_col) == TEST).select(*keys, "label", "features"),
             counts.get(TEST, 0),
+            partition_rows,
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(prepared, train, test, fold_col, key, counts.get(TRAIN, 0))
+        return cls(prepared, train, test, fold_col, key, counts.get(TRAIN, 0), refit_partition_rows)
 
     @property
     def n_classes(self) -> int:
         return self.prepared.n_classes
 
-    @property
-    def large(self) -> bool:
-        return self.n_train > LARGE_TRAINING_ROWS
-
     def solo_rows(self) -> DataFrame:
         """The training rows partitioned for a fit that runs alone."""
         with self._lock:
@@ -141,11 +131,8 @@ class TrainingSet:
 
     def _make_solo_rows(self) -> DataFrame:
         if self._solo_rows is None:
-            target = -(-self.n_train // SOLO_FIT_ROWS_PER_PARTITION)
-            if self.large or target <= self.train.rdd.getNumPartitions():
-                self._solo_rows = self.train
-            else:
-                self._solo_rows = self.train.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+            target = max(1, -(-self.n_train // self.refit_partition_rows))
+            self._solo_rows = self.train.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
         return self._solo_rows
 
     def has_negative_features(self) -> bool:
@@ -178,7 +165,7 @@ class TrainingSet:
                     folds=folds,
                     seed=seed,
                     fold_col=self.fold_col,
-                    parallelism=parallelism or (2 if self.large else None),
+                    parallelism=parallelism,
                     min_bins=self.prepared.category_bins() if self.prepared.scaler_model() is None else None,
                     refit_rows=self.solo_rows(),
                 )
@@ -197,17 +184,19 @@ class TrainingSet:
         return self.scores[name]
 
     def score_all(self, names: Sequence[str], workers: int = 4, **fit_args) -> dict[str, float | None]:
-        """Tune and score several classifiers concurrently; returns name → accuracy."""
+        """Tune and score several classifiers, ``workers`` at a time; returns name → accuracy.
+
+        Each fit caches its own copy of its rows, so where one fit fills the
+        cluster, ask for one worker and a ``parallelism`` of 1. Neither changes a result.
+        """
         todo = [n for n in dict.fromkeys(names) if n not in self.scores]
-        if self.large:
-            workers = 1
         if todo:
             with ThreadPoolExecutor(max_workers=max(1, min(workers, len(todo)))) as pool:
                 list(pool.map(lambda n: self.score(n, **fit_args), todo))
         return {n: self.scores[n] for n in names}
 
     def close(self) -> None:
-        if self._solo_rows is not None and self._solo_rows is not self.train:
+        if self._solo_rows is not None:
             self._solo_rows.unpersist()
         self.train.unpersist()
         self.test.unpersist()
@@ -228,6 +217,8 @@ def build_training_set(
     split_salt: str = "42",
     fold_salt: str = "7",
     keyed_folds: bool = True,
+    partition_rows: int = PARTITION_ROWS,
+    refit_partition_rows: int = REFIT_PARTITION_ROWS,
 ) -> TrainingSet:
     """Clean, split and prepare ``df`` for training on ``target``.
 
@@ -271,7 +262,9 @@ def build_training_set(
         treat_outliers=treat_outliers,
         keep=[c for c in (key, fold_col) if c],
     )
-    return TrainingSet.from_prepared(prepared, fold_col=fold_col, key=key)
+    return TrainingSet.from_prepared(
+        prepared, fold_col=fold_col, key=key, partition_rows=partition_rows, refit_partition_rows=refit_partition_rows
+    )
 
 
 def result_table(spark, rows: Sequence[tuple[int, str, float | None]]) -> DataFrame:
@@ -294,7 +287,9 @@ def compare_classifiers(
     fit_on: str = "train",
     fractional: str = "double",
     scale: bool = True,
+    treat_outliers: bool = False,
     parallelism: int | None = None,
+    workers: int = 4,
 ) -> tuple[DataFrame, TrainingSet]:
     """Tune and score each named classifier on one shared split.
 
@@ -313,22 +308,15 @@ def compare_classifiers(
         fit_on=fit_on,
         fractional=fractional,
         scale=scale,
+        treat_outliers=treat_outliers,
     )
     try:
         if grids:
             for _, name in entries:
                 ts.score(name, grid=grids.get(name), folds=folds, seed=seed, parallelism=parallelism)
-        scores = ts.score_all([n for _, n in entries], folds=folds, seed=seed, parallelism=parallelism)
+        scores = ts.score_all([n for _, n in entries], workers, folds=folds, seed=seed, parallelism=parallelism)
         rows = [(position, name, scores[name]) for position, name in entries]
     except Exception:
         ts.close()
         raise
     return result_table(df.sparkSession, rows), ts
-
-
-def union_results(frames: Sequence[DataFrame]) -> DataFrame:
-    """Append result tables, keeping duplicates."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out

@@ -191,6 +191,12 @@ def category_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.category_vocabulary(passengers(spark, base_dir), VOCABULARY_COLUMNS)
 
 
+def category_vocabulary_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category indexes a model uses: string features ranked on the training split only."""
+    train = hash_split_rows(spark, base_dir).where(F.col("split") == split.TRAIN)
+    return features.category_vocabulary(train, STRING_FEATURES)
+
+
 def _prepared_all_rows(spark: SparkSession, base_dir: str, scale: bool) -> features.PreparedFeatures:
     df = passengers(spark, base_dir)
     return features.prepare_features(df, None, FEATURES, scale=scale, clamp=False, keep=[KEY])

@@ -68,10 +68,9 @@ def streaming_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passenger rows scored as they arrive with the batch-fitted preparation and
     tuned logistic regression."""
-    ts = training_set(spark, base_dir)
-    fitted = ts.fit("LogisticRegression")
     root = work_path(spark, "stream-scoring")
-    save_fitted(ts.prepared.feature_model, fitted.model, f"{root}/fitted")
+    with training_set(spark, base_dir) as ts:
+        save_fitted(ts.prepared.feature_model, ts.fit("LogisticRegression").model, f"{root}/fitted")
     schema = passengers(spark, base_dir).schema
     source, files = _arriving(spark, base_dir, "passengers")
     query = start_scoring(

@@ -113,15 +113,15 @@ def test_naive_bayes_skipped_on_negative_unscaled_features(spark):
     assert row.accuracy_pct is None and row.result == "N/A"
 
 
-def test_large_data_path_gives_same_scores(spark, monkeypatch):
-    grids = {"LogisticRegression": {"maxIter": [5, 10]}, "DecisionTreeClassifier": {"maxBins": [10, 20]}}
-    results = []
-    for limit in (10**9, 0):  # concurrent fits, then one fit at a time
-        monkeypatch.setattr(compare, "LARGE_TRAINING_ROWS", limit)
-        table, ts = compare.compare_classifiers(
-            planted(spark, n=300), "target", list(grids), ["x", "noise"], key="id", grids=grids, folds=2
-        )
-        assert ts.large == (limit == 0)
-        results.append(sorted(tuple(r) for r in table.collect()))
-        ts.close()
-    assert results[0] == results[1]
+def test_concurrency_does_not_change_scores(spark):
+    grids = {"LogisticRegression": {"maxIter": [5, 10]}, "RandomForestClassifier": {"maxDepth": [2, 4]}}
+    for n in (300, 3000):
+        results = []
+        for workers, parallelism in ((4, None), (1, 1)):
+            table, ts = compare.compare_classifiers(
+                planted(spark, n=n), "target", list(grids), ["x", "noise"],
+                key="id", grids=grids, folds=2, workers=workers, parallelism=parallelism,
+            )
+            results.append(sorted(tuple(r) for r in table.collect()))
+            ts.close()
+        assert results[0] == results[1]

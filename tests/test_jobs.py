@@ -73,42 +73,42 @@ def _weighted_f1(y, p):
 
 
 def test_naive_bayes_cross_validation_matches_brute_force(spark, small_dir):
-    ts = models.training_set(spark, small_dir)
-    got = {r.smoothing: r.mean_f1 for r in models.naive_bayes_cross_validation(spark, small_dir).collect()}
-    rows = ts.train.select("label", vector_to_array("features").alias("f"), F.col(ts.fold_col).alias("fold")).collect()
-    x = np.array([r.f for r in rows])
-    y = np.array([r.label for r in rows])
-    fold = np.array([r.fold for r in rows])
-    for s in models.NAIVE_BAYES_CV_GRID:
-        scores = []
-        for f in range(4):
-            classes = sorted(set(y[fold != f]))
-            pi, theta = _nb_fit(x[fold != f], y[fold != f], s, classes)
-            score = np.stack([pi[c] + x[fold == f] @ theta[c] for c in classes])
-            pred = np.array(classes)[np.argmax(score, axis=0)]
-            scores.append(_weighted_f1(y[fold == f], pred))
-        assert abs(got[s] - np.mean(scores)) < 1e-9
+    with models.training_set(spark, small_dir) as ts:
+        got = {r.smoothing: r.mean_f1 for r in models.naive_bayes_cross_validation(spark, small_dir).collect()}
+        rows = ts.train.select("label", vector_to_array("features").alias("f"), F.col(ts.fold_col).alias("fold")).collect()
+        x = np.array([r.f for r in rows])
+        y = np.array([r.label for r in rows])
+        fold = np.array([r.fold for r in rows])
+        for s in models.NAIVE_BAYES_CV_GRID:
+            scores = []
+            for f in range(4):
+                classes = sorted(set(y[fold != f]))
+                pi, theta = _nb_fit(x[fold != f], y[fold != f], s, classes)
+                score = np.stack([pi[c] + x[fold == f] @ theta[c] for c in classes])
+                pred = np.array(classes)[np.argmax(score, axis=0)]
+                scores.append(_weighted_f1(y[fold == f], pred))
+            assert abs(got[s] - np.mean(scores)) < 1e-9
 
 
 def test_tuned_logistic_regression_beats_majority(spark, small_dir):
     row = models.logistic_regression(spark, small_dir).first()
     assert row.best_params["maxIter"] in (10.0, 15.0, 20.0)
-    ts = models.training_set(spark, small_dir)
-    counts = [r["count"] for r in ts.test.groupBy("label").count().collect()]
-    assert row.accuracy_pct >= 100.0 * max(counts) / sum(counts) + 5
-    assert 0 < row.mean_f1 <= 1
+    with models.training_set(spark, small_dir) as ts:
+        counts = [r["count"] for r in ts.test.groupBy("label").count().collect()]
+        assert row.accuracy_pct >= 100.0 * max(counts) / sum(counts) + 5
+        assert 0 < row.mean_f1 <= 1
 
 
 def test_streaming_scoring_equals_batch_scoring(spark, small_dir):
     streamed = streams.streaming_scoring(spark, small_dir)
-    ts = models.training_set(spark, small_dir)
-    model = ts.fit("LogisticRegression").model
-    table = spark.read.parquet(os.path.join(small_dir, "passengers.parquet"))
-    prepared = ts.prepared.feature_model.transform(table).select(
-        "passenger_id", "recorded_at", F.col(ts.prepared.output_col).alias("features")
-    )
-    batch = model.transform(prepared).select("passenger_id", "recorded_at", "prediction")
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    with models.training_set(spark, small_dir) as ts:
+        model = ts.fit("LogisticRegression").model
+        table = spark.read.parquet(os.path.join(small_dir, "passengers.parquet"))
+        prepared = ts.prepared.feature_model.transform(table).select(
+            "passenger_id", "recorded_at", F.col(ts.prepared.output_col).alias("features")
+        )
+        batch = model.transform(prepared).select("passenger_id", "recorded_at", "prediction")
+        assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
 def test_preview_is_first_rows_in_order(spark, small_dir):
