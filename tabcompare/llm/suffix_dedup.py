@@ -16,7 +16,7 @@ them down without losing a match:
 * Neighbouring strings mostly share their anchor. They are sorted as one longer
   string, a segment. A segment that an earlier document has as a whole is settled.
   Only the first holders of different segments with one anchor are then compared
-  string by string, in a second sort.
+  string by string, in a second sort, at every place where they have the segment.
 
 Defined results: null and texts of under 50 bytes lose nothing; overlapping
 strings count; all strings are judged on the input; rows repeated with one key
@@ -278,7 +278,7 @@ def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 
 
 def _merge(table: pa.Table, keep_first: bool) -> pa.Table:
-    """Spans that an earlier document has; with ``keep_first`` also every string's first holder."""
+    """Spans that an earlier document has; with ``keep_first`` also every place where a string's first holder has it."""
     settled = table.filter(pc.is_valid(table["doc"]))
     table = table.filter(pc.is_null(table["doc"]))
     runs, items, texts = [], [], []
@@ -302,12 +302,12 @@ def _merge(table: pa.Table, keep_first: bool) -> pa.Table:
     for run, i, doc, equal in merge_runs(runs):
         if not equal:
             owner = doc
-            if keep_first:
-                firsts.append((run, i))
-        elif doc > owner:
+        if doc > owner:
             docs.append(doc)
             starts.append(items[run]["at"][i])
             lengths.append(texts[run][i, -1])
+        elif keep_first:
+            firsts.append((run, i))
     rows = [
         (doc, a.tobytes(), n.tobytes(), None, None)
         for doc, a, n in _grouped(np.array(docs, np.int64), np.array(starts, np.int32), np.array(lengths, np.int32))
@@ -385,7 +385,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     candidates = documents.join(_repeated_anchors(documents, parts), "doc").select("doc", "text", "anchors")
     whole, firsts = sort(candidates.mapInArrow(cut, _SENT_SQL), keep_first=True)
-    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    several = firsts.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("anchor")
     differing = firsts.join(several, "anchor").select("doc", "starts", "string")
     single, _ = sort(differing.mapInArrow(expand, _SENT_SQL), keep_first=False)
     return whole.unionByName(single)
