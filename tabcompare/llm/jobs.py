@@ -79,10 +79,10 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Paragraphs of every document that repeat one of an earlier place in the corpus."""
+    """Paragraphs and passages of every document that repeat one of an earlier place in the corpus."""
     found = repeated_paragraphs(read_table(spark, sf_dir, "documents"))
     return found.select(
-        "doc_id", "n_paragraphs", F.size("removed").alias("n_removed"), F.col("removed.line").alias("removed_lines"),
+        "doc_id", "n_paragraphs", F.size("removed").alias("n_removed"), F.array_distinct("removed.line").alias("removed_lines"),
         F.array_sort(F.array_distinct("removed.first_in")).alias("first_in"),
     )
 
