@@ -17,8 +17,8 @@ A source of any size is cut into hash buckets that are summed first, so no
 task sees a whole source. What is kept per source is a few numbers.
 
 Defined results: a null or empty text has size 0 and takes nothing; a null
-source is a source of its own; rows repeated with the same key are decided
-alike; an empty table gives an empty result.
+source is a source of its own; rows repeated with the same key, or without one,
+are decided alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -132,13 +132,13 @@ def copies_by_source(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         )
         # Without a cut the whole source fits, or nothing was left to place.
         chosen = F.when(F.col("cut_bucket").isNull(), F.col("room") >= F.col("source_size")).otherwise(F.coalesce(in_order, F.lit(False)))
-        return (F.col("size") > 0) & (chosen | F.array_contains("fills", F.col("key")))
+        return (F.col("size") > 0) & (chosen | F.coalesce(F.array_contains("fills", F.col("key")), F.lit(False)))
 
     joined = lambda rows: rows.alias("d").join(plan.withColumnRenamed("source", "__source").alias("s"), F.col("d.source").eqNullSafe(F.col("__source"))).drop("__source")
     for turn in range(FILL_ROUNDS):
         final = turn == FILL_ROUNDS - 1
         best = (
-            joined(placed).where(~extra() & (F.col("size") <= F.col("left") * (2 if final else 1)))
+            joined(placed.where("key IS NOT NULL")).where(~extra() & (F.col("size") <= F.col("left") * (2 if final else 1)))
             .groupBy("source")
             .agg(F.min(F.struct(F.abs(F.col("left") - F.col("size")).alias("gap"), "u", "key", "size")).alias("best"))
             .withColumnRenamed("source", "__source")

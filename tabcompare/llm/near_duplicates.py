@@ -19,7 +19,8 @@ groups is lost.
 
 Defined results: a text without words has an empty set and is alone; one with
 fewer words than a shingle has its whole sequence as the only one; rows repeated
-with one key count as one text; an empty table gives an empty result.
+with one key count as one text; a text without a key is in no group and is kept; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -260,12 +261,12 @@ def _linked_texts(left: pa.Array, right: pa.Array, banding: Banding) -> list[dic
 def similar_groups(texts: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """Group the texts of a table with columns ``id`` (unique, orderable) and ``text``.
 
-    Returns ``id``, ``n_shingles`` and ``component_id``, the smallest id of the group.
+    Returns ``id``, ``n_shingles`` and ``component_id``, the smallest id of the group (null without an id).
     """
     checkpoint_root(texts.sparkSession)
     described = texts.select("id", _describe(banding)("text").alias("d")).select("id", "d.*").checkpoint()
     classes = (
-        described.where("set_key IS NOT NULL")
+        described.where("set_key IS NOT NULL AND id IS NOT NULL")
         .groupBy("set_key")
         .agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
         .select("set_key", "first.*")
@@ -304,7 +305,7 @@ def similar_groups(texts: DataFrame, banding: Banding = Banding()) -> DataFrame:
         "set_key", F.coalesce("component_id", "id").alias("component_id")
     )
     return described.select("id", F.col("n").alias("n_shingles"), "set_key").join(by_class, "set_key", "left").select(
-        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
     )
 
 
@@ -312,5 +313,5 @@ def mark_near_duplicates(documents: DataFrame, key: str = "doc_id", text_col: st
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` (true for the first of each group) for every document."""
     texts = documents.select(F.col(key).alias("id"), F.col(text_col).alias("text"))
     return similar_groups(texts, banding).select(
-        F.col("id").alias(key), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+        F.col("id").alias(key), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )
