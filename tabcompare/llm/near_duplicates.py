@@ -26,6 +26,8 @@ empty table gives an empty result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,7 @@ class Banding:
     """How sets are sampled and compared.
 
     With the defaults a pair at similarity 0.75 shares no band once in 190,000
-    pairs, and more similar ones far more rarely.
+    pairs, and more similar ones far more rarely. The sketches lose at most as many.
     """
 
     similarity: float = 0.75
@@ -64,10 +66,32 @@ class Banding:
     def samples(self) -> int:
         return self.bands * self.rows
 
+    @property
+    def banding_miss(self) -> float:
+        """Share of the pairs at the limit that agree on no band."""
+        return (1 - self.similarity**self.rows) ** self.bands
+
     @property
     def least_estimate(self) -> float:
-        """Four standard errors below the limit."""
-        return self.similarity - 4 * (self.similarity * (1 - self.similarity) / self.samples) ** 0.5
+        """Estimate below which the sketches lose no more of the pairs at the limit than the bands do."""
+        return _least_estimate(self)
+
+
+@lru_cache
+def _least_estimate(banding: Banding) -> float:
+    bits, k, s = 64 * banding.sketch_words, banding.samples, banding.similarity
+    at = np.arange(bits + 1)
+    # Every sample that differs flips a bit for each text; a flipped bit can flip back.
+    state, differing = (at == 0).astype(float), np.zeros(bits + 1)
+    for unequal in range(k + 1):
+        differing += comb(k, unequal) * (1 - s) ** unequal * s ** (k - unequal) * state
+        for _ in range(2):
+            up, down = state * (bits - at) / bits, state * at / bits
+            state = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    above = np.cumsum(differing[::-1])[::-1] - differing
+    most = int(np.argmax(above <= banding.banding_miss))
+    # Between that many bits and the next number.
+    return 1 + bits / (4 * k) * log(max(1 - (2 * most + 1) / bits, 1e-6))
 
 
 def distinct_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
