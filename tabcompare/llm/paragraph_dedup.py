@@ -2,7 +2,7 @@
 
 Every line with enough words is a paragraph. Paragraphs become candidates by
 MinHash bands tuned for recall (short bands, so that even a pair at the limit is
-missed only once in 230), are confirmed by exact Jaccard similarity of their word
+missed only once in 170,000), are confirmed by exact Jaccard similarity of their word
 shingles, and are clustered by connected components. The first paragraph of each
 cluster, by document and line, stays; the others are removed.
 
@@ -15,7 +15,8 @@ end of a copy can stay. An edited copy is found by its unchanged stretches.
 
 Defined results: null and empty texts have no paragraphs and stay as they are;
 lines with fewer words are never removed; rows repeated with one key count once;
-rows without a key are compared with nothing and stay as they are; upper and lower case A-Z and the kind of white space make no difference.
+rows without a key are compared with nothing and stay as they are; upper and
+lower case A-Z and the kind of white space make no difference.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tabcompare.llm.sqltext import word_count
 from tabcompare.llm.textbytes import Hasher, shingles, text_slices, word_ranges
 from tabcompare.workspace import checkpoint_root
 
-PARAGRAPHS = Banding(similarity=0.75, shingle_words=5, bands=10, rows=3, sketch_words=2)
+PARAGRAPHS = Banding(similarity=0.75, shingle_words=5, bands=22, rows=3, sketch_words=4)
 
 
 #: Words of a passage, and neighbouring places of which one begins a passage.
