@@ -12,6 +12,7 @@ from tabcompare.llm.language import identify_language
 from tabcompare.llm.line_quality import clean_lines
 from tabcompare.llm.mixing import mix_sources
 from tabcompare.llm.near_duplicates import mark_near_duplicates
+from tabcompare.llm.packing import pack, token_pieces
 from tabcompare.llm.paragraph_dedup import repeated_paragraphs
 from tabcompare.llm.personal_data import find_personal_data
 from tabcompare.llm.suffix_dedup import remove_repeated_bytes
@@ -92,3 +93,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = token_pieces(read_table(spark, sf_dir, "documents"), tokenizer)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
