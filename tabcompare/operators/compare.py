@@ -32,7 +32,7 @@ from tabcompare.operators.classifiers import (
 )
 from tabcompare.operators.clean import fill_nulls
 from tabcompare.operators.evaluate import accuracy_pct
-from tabcompare.operators.features import PreparedFeatures, prepare_features
+from tabcompare.operators.features import DEFAULT_MAX_CATEGORIES, PreparedFeatures, prepare_features
 from tabcompare.operators.split import TEST, TRAIN, fold_assignment, hash_split, random_split
 from tabcompare.workspace import checkpoint_root
 
@@ -89,10 +89,12 @@ class TrainingSet:
     refit_partition_rows: int = REFIT_PARTITION_ROWS
     _solo_rows: DataFrame | None = None
     _lock: threading.Lock = field(default_factory=threading.Lock)
+    #: The model of each classifier that was asked for last.
     fitted: dict[str, FittedClassifier] = field(default_factory=dict)
-    scores: dict[str, float | None] = field(default_factory=dict)
     _has_negative: bool | None = None
-    _asked: dict[str, tuple] = field(default_factory=dict)
+    #: Models and scores by classifier, grid, folds and seed.
+    _models: dict[tuple, FittedClassifier] = field(default_factory=dict)
+    _scores: dict[tuple, float | None] = field(default_factory=dict)
 
     @classmethod
     def from_prepared(
@@ -151,12 +153,10 @@ class TrainingSet:
         if REGISTRY[name].needs_nonnegative and self.prepared.scaler_model() is None:
             if self.has_negative_features():
                 return None
-        asked = repr(grid), folds, seed
-        if name not in self.fitted or (grid is not None and self._asked.get(name) != asked):
-            self.scores.pop(name, None)
-            self._asked[name] = asked
+        asked = name, repr(grid), folds, seed
+        if asked not in self._models:
             try:
-                self.fitted[name] = tune(
+                self._models[asked] = tune(
                     name,
                     self.train,
                     self.prepared.feature_names,
@@ -171,29 +171,36 @@ class TrainingSet:
                 )
             except NotEligible:
                 return None
+        self.fitted[name] = self._models[asked]
         return self.fitted[name]
 
-    def score(self, name: str, **fit_args) -> float | None:
-        """Hold-out accuracy in percent of the tuned classifier, ``None`` if skipped."""
-        if name not in self.scores:
+    def score(
+        self, name: str, grid=None, folds: int = 4, seed: int = 42, parallelism: int | None = None
+    ) -> float | None:
+        """Hold-out accuracy in percent of the classifier so tuned, ``None`` if skipped."""
+        asked = name, repr(grid), folds, seed
+        if asked not in self._scores:
             ok, _ = eligibility(name, self.n_classes)
-            fitted = self.fit(name, **fit_args) if ok else None
-            self.scores[name] = (
+            fitted = self.fit(name, grid, folds, seed, parallelism) if ok else None
+            self._scores[asked] = (
                 None if fitted is None else accuracy_pct(fitted.model.transform(self.test))
             )
-        return self.scores[name]
+        return self._scores[asked]
 
-    def score_all(self, names: Sequence[str], workers: int = 4, **fit_args) -> dict[str, float | None]:
+    def score_all(
+        self, names: Sequence[str], workers: int = 4, grids: Mapping[str, Mapping[str, Sequence[float]]] | None = None, **fit_args
+    ) -> dict[str, float | None]:
         """Tune and score several classifiers, ``workers`` at a time; returns name → accuracy.
 
         Each fit caches its own copy of its rows, so where one fit fills the
         cluster, ask for one worker and a ``parallelism`` of 1. Neither changes a result.
         """
-        todo = [n for n in dict.fromkeys(names) if n not in self.scores]
-        if todo:
-            with ThreadPoolExecutor(max_workers=max(1, min(workers, len(todo)))) as pool:
-                list(pool.map(lambda n: self.score(n, **fit_args), todo))
-        return {n: self.scores[n] for n in names}
+        distinct = list(dict.fromkeys(names))
+        if not distinct:
+            return {}
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(distinct)))) as pool:
+            scores = pool.map(lambda n: self.score(n, grid=(grids or {}).get(n), **fit_args), distinct)
+            return dict(zip(distinct, scores, strict=True))
 
     def close(self) -> None:
         if self._solo_rows is not None:
@@ -217,6 +224,8 @@ def build_training_set(
     split_salt: str = "42",
     fold_salt: str = "7",
     keyed_folds: bool = True,
+    split_col: str | None = None,
+    max_categories: int = DEFAULT_MAX_CATEGORIES,
     partition_rows: int = PARTITION_ROWS,
     refit_partition_rows: int = REFIT_PARTITION_ROWS,
 ) -> TrainingSet:
@@ -233,21 +242,20 @@ def build_training_set(
 
         features = default_features(df.schema, target)
     needed = list(dict.fromkeys([*([key] if key else []), target, *features]))
-    rows = df.select(*[qcol(c) for c in needed])
+    given = [qcol(split_col).alias("split")] if split_col else []
+    rows = df.select(*[qcol(c) for c in needed], *given)
     if null_target == "drop":
         rows = rows.where(qcol(target).isNotNull())
     elif null_target == "fill":
-        rows = fill_nulls(rows, exclude=[c for c in needed if c != target])
+        rows = fill_nulls(rows, exclude=[c for c in rows.columns if c != target])
     else:
         raise ValueError("null_target must be 'drop' or 'fill'")
     fold_col = None
-    if key:
-        rows = hash_split(rows, key, salt=split_salt, bucket_col=None)
-        if keyed_folds:
-            rows = fold_assignment(rows, key, salt=fold_salt, fold_col="__fold")
-            fold_col = "__fold"
-    else:
-        rows = random_split(rows, seed=seed)
+    if not split_col:
+        rows = hash_split(rows, key, salt=split_salt, bucket_col=None) if key else random_split(rows, seed=seed)
+    if key and keyed_folds:
+        rows = fold_assignment(rows, key, salt=fold_salt, fold_col="__fold")
+        fold_col = "__fold"
     # A random draw depends on how rows are laid out; stored once, every later pass sees the same split.
     checkpoint_root(df.sparkSession)
     rows = rows.checkpoint()
@@ -261,6 +269,7 @@ def build_training_set(
         scale=scale,
         treat_outliers=treat_outliers,
         keep=[c for c in (key, fold_col) if c],
+        max_categories=max_categories,
     )
     return TrainingSet.from_prepared(
         prepared, fold_col=fold_col, key=key, partition_rows=partition_rows, refit_partition_rows=refit_partition_rows
@@ -288,6 +297,7 @@ def compare_classifiers(
     fractional: str = "double",
     scale: bool = True,
     treat_outliers: bool = False,
+    max_categories: int = DEFAULT_MAX_CATEGORIES,
     parallelism: int | None = None,
     workers: int = 4,
 ) -> tuple[DataFrame, TrainingSet]:
@@ -309,12 +319,10 @@ def compare_classifiers(
         fractional=fractional,
         scale=scale,
         treat_outliers=treat_outliers,
+        max_categories=max_categories,
     )
     try:
-        if grids:
-            for _, name in entries:
-                ts.score(name, grid=grids.get(name), folds=folds, seed=seed, parallelism=parallelism)
-        scores = ts.score_all([n for _, n in entries], workers, folds=folds, seed=seed, parallelism=parallelism)
+        scores = ts.score_all([n for _, n in entries], workers, grids, folds=folds, seed=seed, parallelism=parallelism)
         rows = [(position, name, scores[name]) for position, name in entries]
     except Exception:
         ts.close()

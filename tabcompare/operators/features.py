@@ -8,8 +8,8 @@ with the same state. Indexes follow falling row count with ties in ascending
 text, so the most frequent value is 0; a value never seen while fitting gets
 the next index.
 
-Category vocabularies as tables are ranked with a range-partitioned running
-count, never by sorting a column's values in one task.
+The fitted model holds the values of text features with up to ``DEFAULT_MAX_CATEGORIES``
+of them; features with more find their indexes, which are the same, in a written dictionary.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ from tabcompare.functions.columns import (
     is_fractional,
     qcol,
 )
-from tabcompare.functions.ordering import ordered_running_total
 from tabcompare.functions.vectors import clamp_unit_interval
+from tabcompare.operators.dictionary import DictionaryIndexer, ranked_values
 
-# Most distinct values a string feature may have before indexing refuses it.
+# Text features with more distinct values are indexed by a join with a written dictionary.
 DEFAULT_MAX_CATEGORIES = 10_000
 
 _LABEL_TEXT = "__tc_label_text"
@@ -161,6 +161,8 @@ class FeaturePlan:
     scale: bool = True
     clamp: bool = True
     outlier_sql: str | None = None
+    #: Text columns with too many values for the fitted model to hold.
+    many_valued: frozenset[str] = frozenset()
 
     @property
     def output_col(self) -> str:
@@ -183,7 +185,10 @@ class FeaturePlan:
         stages: list = [self.clean_stage()]
         if self.outlier_sql:
             stages.append(SQLTransformer(statement=self.outlier_sql))
-        cats = self.categorical
+        cats = [s for s in self.categorical if s.source_column not in self.many_valued]
+        many = [s for s in self.categorical if s.source_column in self.many_valued]
+        if many:
+            stages.append(DictionaryIndexer(inputCols=[s.work_col for s in many], outputCols=[s.indexed_col for s in many]))
         if cats:
             stages.append(
                 StringIndexer(
@@ -219,20 +224,14 @@ def label_pipeline(target: str) -> Pipeline:
     )
 
 
-def check_category_counts(df: DataFrame, columns: Sequence[str], limit: int) -> None:
-    """Refuse to index a string column with more than ``limit`` distinct values.
-
-    Vocabularies are held by the fitted model, so their size must be bounded;
-    keys and free text belong outside the feature list. One cheap aggregate.
-    """
+def many_valued_columns(df: DataFrame, columns: Sequence[str], limit: int) -> frozenset[str]:
+    """The columns with more than about ``limit`` distinct values, from one cheap aggregate."""
     if not columns:
-        return
+        return frozenset()
     row = df.agg(
         *[F.approx_count_distinct(qcol(c), 0.02).alias(f"d{i}") for i, c in enumerate(columns)]
     ).first()
-    too_many = [c for i, c in enumerate(columns) if row[f"d{i}"] > limit]
-    if too_many:
-        raise ValueError(f"too many distinct values to index as categories: {too_many}")
+    return frozenset(c for i, c in enumerate(columns) if row[f"d{i}"] > limit)
 
 
 @dataclass
@@ -255,7 +254,10 @@ class PreparedFeatures:
         return len(self.labels)
 
     def category_bins(self) -> int:
-        """Largest category count of any indexed feature, the unseen index included."""
+        """Largest category count of any feature that trees treat as categories, the unseen index included.
+
+        Features indexed by a dictionary count as numbers.
+        """
         counts = [
             len(labels) + 1
             for stage in self.feature_model.stages
@@ -285,7 +287,7 @@ def fit_feature_model(
     Returns the fitted model and the name of its output vector column.
     """
     plan = FeaturePlan(df.schema, slots, fractional, scale, clamp)
-    check_category_counts(df, [s.source_column for s in plan.categorical], max_categories)
+    plan.many_valued = many_valued_columns(df, [s.source_column for s in plan.categorical], max_categories)
     if treat_outliers:
         from tabcompare.operators.clean import OutlierTreatment
 
@@ -374,24 +376,6 @@ def scaler_bounds(prepared: PreparedFeatures) -> DataFrame:
     )
 
 
-def _ranked_values(long: DataFrame, group_col: str) -> DataFrame:
-    """Rank (group, value) pairs by falling row count, ties by ascending value."""
-    counts = long.groupBy(group_col, "value").agg(F.count(F.lit(1)).alias("row_count"))
-    ranked = ordered_running_total(
-        counts,
-        [group_col],
-        [F.col("row_count").desc(), F.col("value").asc()],
-        F.lit(1),
-        out_col="__rank",
-    )
-    return ranked.select(
-        group_col,
-        "value",
-        (F.col("__rank") - 1).cast("double").alias("index"),
-        F.col("row_count").cast("bigint").alias("row_count"),
-    )
-
-
 def category_vocabulary(df: DataFrame, columns: Sequence[str], fill: str = "0") -> DataFrame:
     """Fitted category indexes as a table: ``(column_name, value, category_index, row_count)``.
 
@@ -410,7 +394,7 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str], fill: str = "0")
             )
         )
     )
-    return _ranked_values(long, "column_name").select(
+    return ranked_values(long, "column_name").select(
         "column_name", "value", F.col("index").alias("category_index"), "row_count"
     )
 
@@ -432,7 +416,7 @@ def label_vocabulary(df: DataFrame, targets: Sequence[str]) -> DataFrame:
             )
         )
     ).where(F.col("value").isNotNull())
-    return _ranked_values(long, "target").select(
+    return ranked_values(long, "target").select(
         "target", "value", F.col("index").alias("label_index"), "row_count"
     )
 

@@ -131,67 +131,65 @@ def quantile_bounds(
     )
 
 
-def _ceil_fraction(p: float, n: Column) -> Column:
-    """ceil(p × n) in exact integer arithmetic, p taken as the decimal it is written as."""
-    frac = Fraction(repr(p))
-    num, den = frac.numerator, frac.denominator
-    return ((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long") if den > 1 else n * F.lit(num)
+def _rank(p: float, n: int) -> int:
+    """ceil(p × n), at least 1, with p taken as the decimal it is written as."""
+    return max(1, math.ceil(Fraction(repr(p)) * n))
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: tuple[float, ...] = (0.01, 0.99)
+    df: DataFrame, columns: Sequence[str], probs: tuple[float, ...] = (0.01, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
     """Exact quantiles: for each column and p, the ``ceil(p × n)``-th smallest
     non-null value, with n the column's non-null count. Returns
-    ``(column_name, lower, upper)`` for two probabilities.
+    ``(column_name, lower, upper)`` for two probabilities, null for a column without values.
 
-    The column values are reduced to (value, row count) pairs with a partial
-    aggregate, then cumulative counts in value order are computed with
-    :func:`ordered_running_total`, so no column is ever sorted in one task and
-    a value held by a third of all rows is just one pair.
+    Values are selected, not sorted. A sketch gives two values between which each quantile
+    must lie, a second aggregate counts the rows below and between them, and only values
+    strictly between different bounds are shuffled and ranked: about 8 of ``accuracy`` rows.
     """
-    long = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), numeric_value(df, c).alias("value"))
-                    for c in columns
-                ]
+    values = [numeric_value(df, c) for c in columns]
+    margin = 4 / accuracy
+    ends = [min(max(p + side * margin, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    sketch = df.agg(
+        *[F.count(v).alias(f"n{i}") for i, v in enumerate(values)],
+        *[F.percentile_approx(v, ends, accuracy).alias(f"q{i}") for i, v in enumerate(values)],
+    ).first()
+    wanted = {
+        (i, j): (_rank(p, sketch[f"n{i}"]), *sketch[f"q{i}"][2 * j : 2 * j + 2])
+        for i in range(len(columns)) if sketch[f"n{i}"]
+        for j, p in enumerate(probs)
+    }
+    found: dict[tuple[int, int], float] = {}
+    if wanted:
+        counts = df.agg(
+            *[F.count_if(values[i] < F.lit(low)).alias(f"b{i}_{j}") for (i, j), (_, low, _) in wanted.items()],
+            *[F.count_if(values[i] <= F.lit(high)).alias(f"u{i}_{j}") for (i, j), (_, _, high) in wanted.items()],
+        ).first()
+        inside = []
+        for (i, j), (k, low, high) in wanted.items():
+            below, up_to = counts[f"b{i}_{j}"], counts[f"u{i}_{j}"]
+            if below < k <= up_to and low == high:
+                found[i, j] = low
+                continue
+            if not below < k <= up_to:
+                # The sketch was further off than it promises: rank the whole column.
+                low, high, below = None, None, 0
+            between = values[i].isNotNull() if low is None else values[i].between(low, high)
+            inside.append(F.struct(*[F.lit(x).alias(n) for x, n in ((i, "i"), (j, "j"), (k - below, "k"))], F.when(between, values[i]).alias("value")))
+        if inside:
+            ranked = ordered_running_total(
+                df.select(F.inline(F.array(*inside))).where(F.col("value").isNotNull())
+                .groupBy("i", "j", "k", "value").agg(F.count(F.lit(1)).alias("rows")),
+                ["i", "j", "k"], [F.col("value")], F.col("rows"), out_col="rank",
             )
-        )
-    ).where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("n"))
-    ranks = totals.select(
-        "column_name",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("prob_index"),
-                        F.greatest(F.lit(1), _ceil_fraction(p, F.col("n"))).alias("k"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ),
-    )
-    cumulative = ordered_running_total(
-        counts, ["column_name"], [F.col("value")], F.col("n_rows"), out_col="cum"
-    )
-    # One row per column and probability: bounded by columns × probabilities.
-    picked = cumulative.join(F.broadcast(ranks), "column_name").where(
-        (F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("n_rows") < F.col("k"))
-    )
-    wide = picked.groupBy("column_name").agg(
-        *[
-            F.max(F.when(F.col("prob_index") == i, F.col("value"))).alias(f"p{i}")
-            for i in range(len(probs))
-        ]
+            # One row for each column and probability.
+            for r in ranked.where((F.col("rank") >= F.col("k")) & (F.col("rank") - F.col("rows") < F.col("k"))).collect():
+                found[r["i"], r["j"]] = r["value"]
+    names = ["lower", "upper"] if len(probs) == 2 else [f"p{j}" for j in range(len(probs))]
+    return df.sparkSession.createDataFrame(
+        [(c, *[found.get((i, j)) for j in range(len(probs))]) for i, c in enumerate(columns)],
+        ", ".join(["column_name string", *[f"{name} double" for name in names]]),
     )
-    if len(probs) == 2:
-        return wide.select("column_name", F.col("p0").alias("lower"), F.col("p1").alias("upper"))
-    return wide
 
 
 def skew_direction(skewness: Column, threshold: float = 1.0) -> Column:

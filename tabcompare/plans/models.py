@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tabcompare.operators import evaluate, inspection
 from tabcompare.operators.classifiers import FittedClassifier
 from tabcompare.operators.compare import TrainingSet, build_training_set
+from tabcompare.operators.results import union_results
 from tabcompare.plans.passengers import FEATURES, KEY, TARGET, passengers
 
 # Smoothing of the reproducible Naive Bayes model and the grid of its keyed cross-validation.
@@ -213,11 +214,7 @@ TREE_CLASSIFIERS = ["DecisionTreeClassifier", "RandomForestClassifier", "GBTClas
 def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importances of the tuned tree, forest and boosted models by feature name."""
     with training_set(spark, base_dir) as ts:
-        frames = [inspection.feature_importances(spark, ts.fit(n)) for n in TREE_CLASSIFIERS]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return union_results([inspection.feature_importances(spark, ts.fit(n)) for n in TREE_CLASSIFIERS])
 
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,8 +288,5 @@ def model_inspection(spark: SparkSession, base_dir: str) -> DataFrame:
                 schema,
             )
         )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return union_results(parts)
 

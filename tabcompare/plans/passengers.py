@@ -7,12 +7,11 @@ relatives aboard, fare, account balance, membership, sex, port and cabin type.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcompare.operators import clean, features, profile, split
+from tabcompare.operators.dictionary import DictionaryIndexer
 from tabcompare.sources.tables import read_table
 from tabcompare.workspace import work_path
 
@@ -170,20 +169,11 @@ def index_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def index_categoricals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each string feature as a frequency rank over all rows, most frequent value 0."""
-    df = passengers(spark, base_dir).select(KEY, *STRING_FEATURES)
-    fill = ", ".join(f"COALESCE({c}, '0') AS __in_{c}" for c in STRING_FEATURES)
-    pipeline = Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),
-            StringIndexer(
-                inputCols=[f"__in_{c}" for c in STRING_FEATURES],
-                outputCols=[f"{c}_num" for c in STRING_FEATURES],
-                stringOrderType="frequencyDesc",
-                handleInvalid="keep",
-            ),
-        ]
+    df = passengers(spark, base_dir).select(
+        KEY, *[F.coalesce(F.col(c), F.lit("0")).alias(c) for c in STRING_FEATURES]
     )
-    return pipeline.fit(df).transform(df).select(KEY, *[f"{c}_num" for c in STRING_FEATURES])
+    indexer = DictionaryIndexer(inputCols=STRING_FEATURES, outputCols=[f"{c}_num" for c in STRING_FEATURES])
+    return indexer.fit(df).transform(df).select(KEY, *[f"{c}_num" for c in STRING_FEATURES])
 
 
 def category_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,11 +219,15 @@ def prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.features_as_array(prepared.data).select(KEY, "split", "label", "features")
 
 
-def write_training_table(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
-    """Prepare all labelled rows (fitted on all of them) and write ``(passenger_id,
-    label, features)`` as Parquet at ``path``; returns the written table."""
+def training_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All labelled rows as ``(passenger_id, label, features)``, prepared with state fitted on all of them."""
     prepared = features.prepare_features(labelled(spark, base_dir), TARGET, FEATURES, keep=[KEY])
-    features.features_as_array(prepared.data).write.mode("errorifexists").parquet(path)
+    return features.features_as_array(prepared.data)
+
+
+def write_training_table(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the training table as Parquet at ``path``; returns the written table."""
+    training_table(spark, base_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -244,8 +238,7 @@ def prepare_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first five rows of the training table in a repeatable order."""
-    table = prepare_training_table(spark, base_dir)
-    return split.preview(table, 5, order_by=[KEY, "label", "features"])
+    return split.preview(training_table(spark, base_dir), 5, order_by=[KEY, "label", "features"])
 
 
 def distinct_counts_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,3 +57,19 @@ def test_hash_split_is_by_key_text(spark):
     df = spark.createDataFrame([(700000000000,), (700000000000,)], "k long")
     rows = hash_split(df, "k").collect()
     assert {(r.bucket, r.split) for r in rows} == {(45, "train")}
+
+
+def test_text_features_of_any_size_get_the_same_indexes(spark):
+    # Made-up column: one value in half of the rows, and 100,000 rare ones.
+    df = spark.range(200_000).select(
+        "id", F.when(F.col("id") % 2 == 0, "often").otherwise(F.concat(F.lit("v"), F.col("id"))).alias("v")
+    ).unionByName(spark.createDataFrame([(-1, None), (-2, "v7"), (-3, "x" * 2000)], "id long, v string"))
+    held, looked_up = (
+        features.prepare_features(df, None, ["v"], scale=False, keep=["id"], max_categories=limit)
+        for limit in (1_000_000, 10_000)
+    )
+    a, b = ({r.id: r.f[0] for r in p.data.select("id", vector_to_array("features").alias("f")).collect()} for p in (held, looked_up))
+    assert a == b and len(a) == 200_003 and a[0] == 0.0 and a[7] == a[-2] == 1.0
+    unseen = spark.createDataFrame([("new",), ("often",)], "v string")
+    values = [r.f[0] for r in features.apply_preparation(looked_up, unseen).select(vector_to_array("features").alias("f")).collect()]
+    assert sorted(values) == [0.0, len(set(a.values()))]

@@ -87,3 +87,19 @@ def test_table_profile_and_distinct_counts(spark):
     assert approx == {"k": 2, "s": 2, "x": 2, "b": 2}
     high = profile.high_cardinality_columns(df, limit=1).collect()
     assert [(r.column_name, r.distinct_count) for r in high] == [("s", 2)]
+
+
+def test_exact_quantiles_rank_only_bracketed_values(spark):
+    df = spark.range(300_000).select(
+        ((F.col("id") * 7919) % 300_007).cast("double").alias("spread"),
+        F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.col("id").cast("double")).alias("hot"),
+        F.lit(None).cast("double").alias("nothing"),
+    )
+    rows = df.select("spread", "hot").toPandas()
+    got = {r.column_name: (r.lower, r.upper) for r in profile.exact_quantiles(df, df.columns).collect()}
+    for c in rows:
+        ordered = sorted(rows[c])
+        assert got[c] == (ordered[2999], ordered[296_999])
+    assert got["nothing"] == (None, None)
+    empty = df.limit(0)
+    assert clean.winsorize(empty, profile.exact_quantiles(empty, ["spread", "hot"]), keep=["nothing"]).columns == ["nothing", "spread", "hot"]
