@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -257,6 +257,17 @@ def tune(
     )
 
 
+def fit_again(tuned: FittedClassifier, rows: DataFrame, labels: Sequence[str], seed: int = 42) -> FittedClassifier:
+    """Fit a tuned classifier with its chosen parameters on other prepared rows."""
+    grid = {name: [value] for name, value in tuned.best_params.items()}
+    spec = REGISTRY[tuned.name]
+    estimator = spec.make("features", "label", seed)
+    if tuned.layers:
+        estimator.setLayers([*tuned.layers[:-1], len(labels)])
+    model = estimator.fit(rows, build_grid(spec, estimator, grid)[0])
+    return replace(tuned, model=model, labels=list(labels))
+
+
 def with_folds(train: DataFrame, folds: int, seed: int, fold_col: str | None):
     """``train`` and its fold column: ``fold_col`` if given, else a seeded uniform draw."""
     if fold_col:

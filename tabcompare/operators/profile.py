@@ -388,3 +388,38 @@ def repeat_profile(df: DataFrame, key: str, version_col: str) -> DataFrame:
         (F.sum("n") - F.sum("versions")).cast("bigint").alias("copy_rows"),
         F.count_if(F.col("versions") > 1).cast("bigint").alias("rerecorded_keys"),
     )
+
+
+def unfamiliar_values(known: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far new rows go beyond known ones: ``(feature, new_rows, missing, outside, outside_pct)``.
+
+    A number is outside below the least or above the greatest known one, a text if no known
+    row has exactly it. Missing values and NaN count as 0 or ``"0"``, and also in ``missing``.
+    """
+    text = [c for c in columns if column_role(known.schema[c].dataType) == CATEGORICAL]
+    numbers = [c for c in columns if c not in text]
+
+    def absent(name: str) -> Column:
+        value = qcol(name)
+        return value.isNull() | F.isnan(value) if is_fractional(new.schema[name].dataType) else value.isNull()
+
+    counted = [F.count(F.lit(1)).alias("__rows"), *[F.count_if(absent(c)).alias(f"m{i}") for i, c in enumerate(columns)]]
+    if numbers:
+        ends = known.agg(*[f(filled_value(known, c)).alias(f"{n}{i}") for i, c in enumerate(numbers) for n, f in (("a", F.min), ("b", F.max))]).first()
+        for i, c in enumerate(numbers):
+            inside = filled_value(new, c).between(F.lit(ends[f"a{i}"]), F.lit(ends[f"b{i}"]))
+            counted.append(F.count_if(~F.coalesce(inside, F.lit(False))).alias(f"o{columns.index(c)}"))
+    one_row = new.agg(*counted).withColumns({f"o{columns.index(c)}": F.lit(None).cast("bigint") for c in text})
+    found = _per_column(one_row, columns, {"missing": "m", "outside": "o"})
+
+    def values(df: DataFrame) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("column_name"), F.coalesce(qcol(c).cast("string"), F.lit("0")).alias("value")) for c in text]
+        return df.select(F.inline(F.array(*pairs))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    if text:
+        strange = values(new).join(values(known), ["column_name", "value"], "left_anti").groupBy("column_name").agg(F.sum("n").alias("__strange"))
+        found = found.join(strange, "column_name", "left").withColumn("outside", F.coalesce("outside", "__strange", F.lit(0)))
+    return found.select(
+        F.col("column_name").alias("feature"), F.col("__rows").alias("new_rows"), "missing", "outside",
+        F.try_divide(F.lit(100.0) * F.col("outside"), F.col("__rows")).alias("outside_pct"),
+    )
