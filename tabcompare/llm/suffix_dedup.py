@@ -20,7 +20,8 @@ them down without losing a match:
 
 Defined results: null and texts of under 50 bytes lose nothing; overlapping
 strings count; all strings are judged on the input; rows repeated with one key
-count as one document.
+count as one document and must have one text; rows without a key lose nothing; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabcompare.llm.textbytes import Hasher, text_slices
+from tabcompare.llm.textbytes import Hasher, limit_batches, text_slices
 from tabcompare.workspace import checkpoint_root, work_path
 
 STRING_BYTES = 50
@@ -48,6 +49,12 @@ WIDTH = SEGMENT_BYTES + 1
 RUN_STRINGS = 400_000
 SAMPLED = 5000
 
+#: Anchors that a worker holds before it sends them, and bytes of text for each range of hashes or strings.
+HELD_ANCHORS = 400_000
+RANGE_BYTES = 1 << 24
+#: Stands for a document where several have an anchor; no id is that small.
+SEVERAL = np.iinfo(np.int64).min
+
 _ITEM = [("anchor", np.uint64), ("doc", np.int64), ("at", np.int32)]
 
 
@@ -101,12 +108,11 @@ def _repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
             several = docs[np.append(first[1:], len(keys)) - 1] != docs[first]
             here = several[np.cumsum(new) - 1]
             rows = [(doc % parts, doc, k.tobytes(), None) for doc, k in _grouped(docs[here], keys[here])]
-            keys, asking = keys[first], np.where(several, -1, docs[first])
+            keys, asking = keys[first], np.where(several, SEVERAL, docs[first])
             part = (keys >> np.uint64(32)).astype(np.int64) * parts >> 32
-            small = np.int32 if asking.max() < 1 << 31 else np.int64
             bounds = np.searchsorted(part, np.arange(parts + 1))
             rows += [
-                (p, None, keys[a:b].tobytes(), asking[a:b].astype(small).tobytes())
+                (p, None, keys[a:b].tobytes(), asking[a:b].tobytes())
                 for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if a < b
             ]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
@@ -117,7 +123,7 @@ def _repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
                 text, _, _, key = segments(data, offsets)
                 if len(text):
                     held.append((key, ids[first + text]))
-            if sum(len(k) for k, _ in held) > 4_000_000:
+            if sum(len(k) for k, _ in held) > HELD_ANCHORS:
                 yield from flush()
         if held:
             yield from flush()
@@ -128,10 +134,7 @@ def _repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
         if not len(table):
             return settled
         hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in table["hashes"]]
-        docs = [
-            np.frombuffer(d.as_buffer(), np.int32 if len(d.as_buffer()) == 4 * len(h) else np.int64).astype(np.int64)
-            for d, h in zip(table["docs"], hashes, strict=True)
-        ]
+        docs = [np.frombuffer(d.as_buffer(), np.int64) for d in table["docs"]]
         keys, docs = np.concatenate(hashes), np.concatenate(docs)
         order = np.argsort(keys, kind="stable")
         keys, docs = keys[order], docs[order]
@@ -140,7 +143,7 @@ def _repeated_anchors(documents: DataFrame, parts: int) -> DataFrame:
         new = np.concatenate(([True], ~same))
         first, group = np.flatnonzero(new), np.cumsum(new) - 1
         low, high = np.minimum.reduceat(docs, first), np.maximum.reduceat(docs, first)
-        shared = ((low < high) | (low < 0) & (np.bincount(group) > 1))[group] & (docs >= 0)
+        shared = ((low < high) | (low == SEVERAL) & (np.bincount(group) > 1))[group] & (docs != SEVERAL)
         rows = [(doc, k.tobytes()) for doc, k in _grouped(docs[shared], keys[shared])]
         answers = pa.table({"doc": pa.array([r[0] for r in rows], pa.int64()), "anchors": pa.array([r[1] for r in rows], pa.binary())})
         return pa.concat_tables([settled, answers])
@@ -298,7 +301,7 @@ def _merge(table: pa.Table, keep_first: bool) -> pa.Table:
         runs.append((numbers, np.where(same, WIDTH, shared).tolist(), item["doc"].tolist()))
         items.append(item)
         texts.append(text)
-    docs, starts, lengths, firsts, owner = [], [], [], [], -1
+    docs, starts, lengths, firsts, owner = [], [], [], [], SEVERAL
     for run, i, doc, equal in merge_runs(runs):
         if not equal:
             owner = doc
@@ -332,10 +335,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     ``documents`` has columns ``doc`` (long) and ``text``.
     """
     spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).head()
+    # A task holds one range at a time, so there are more of them in a larger corpus.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (size or 0) // RANGE_BYTES)
     # Ranges of about equal size, from a sample of strings of bounded size.
     place = F.pmod(F.xxhash64("doc"), F.length(F.encode("text", "utf-8")) - 8).cast("int") + 1
-    total = documents.count()
     sample = (
         documents.where(F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(1_000_000)) < SAMPLED * 1_000_000 // max(total, 1) + 1)
         .where(F.octet_length("text") > 8)
@@ -394,8 +398,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the bytes left) of every document."""
     checkpoint_root(documents.sparkSession)
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = repeated_spans(texts).groupBy("doc").agg(F.collect_list(F.struct("starts", "lengths")).alias("spans"))
+    spans = repeated_spans(texts.where("doc IS NOT NULL")).groupBy("doc").agg(F.collect_list(F.struct("starts", "lengths")).alias("spans"))
 
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
     def remove(column: pa.Array, spans: pa.Array) -> pa.Array:
