@@ -5,9 +5,10 @@ loaded into the tokenizers library, whose byte-level models work on characters:
 every byte stands for one printable character. Decoding reverses that table.
 
 Texts repeat their words, so each worker encodes a distinct piece of text once
-and keeps its ids; a batch of texts costs one lookup per piece.
+and keeps its ids for a while; a batch of texts costs one lookup per piece.
 
-Defined results: a null or empty text has no tokens. Ids decode to exactly the
+Defined results: a null or empty text has no tokens; repeated rows have equal ones;
+an empty table stays empty. Ids decode to exactly the
 bytes of the text. A character may be split over several tokens: in offsets
 each of them covers that character, and decoding a cut list of ids to text puts
 a replacement character in place of the incomplete one.
@@ -20,107 +21,75 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
-from tokenizers.pre_tokenizers import ByteLevel
 
-#: Texts are split into these pieces, and tokens never cross them.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tabcompare.llm.pieces import PATTERN as PIECES
+from tabcompare.llm.pieces import PieceMemory, byte_characters, gather
+from tabcompare.llm.textbytes import limit_batches
 
-#: Distinct pieces remembered by a worker, and the longest that is.
-REMEMBERED_PIECES = 200_000
-REMEMBERED_CHARS = 48
-#: Texts are split in runs of about this many characters.
-RUN_CHARS = 300_000
 
+def _ragged(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(values), np.uint8), np.cumsum([0, *map(len, values)])
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte: itself where it is one, else one from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(rest)) for b in range(256)]
 
+def _ranks(rank_lines: bytes) -> dict[bytes, int]:
+    pairs = map(bytes.split, rank_lines.splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
-class _WithFresh(dict):
-    """The remembered pieces, and behind them those of the current run only."""
 
-    def __init__(self, known: dict, fresh: dict):
-        super().__init__(fresh)
-        self._more = known
+def byte_level_model(rank_lines: bytes) -> str:
+    """The vocabulary in the tokenizers library's own format.
 
-    def __missing__(self, piece: str) -> list[int]:
-        return self._more[piece]
+    Finding the merges takes much memory for a moment, so workers get the finished model.
+    """
+    ranks, characters = _ranks(rank_lines), byte_characters()
+    name = lambda token: "".join(characters[b] for b in token)
+    # Two neighbours merge whenever they make a token, lowest rank first.
+    merges = [
+        (name(token[:cut]), name(token[cut:]))
+        for token in sorted(ranks, key=ranks.get)
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    ]
+    return Tokenizer(BPE({name(token): rank for token, rank in ranks.items()}, merges, ignore_merges=True)).to_str()
 
 
 class ByteBpe:
     """One loaded vocabulary."""
 
-    def __init__(self, rank_lines: bytes):
-        ranks = {}
-        for line in rank_lines.splitlines():
-            token, rank = line.split()
-            ranks[base64.b64decode(token)] = int(rank)
-        characters = byte_characters()
-        name = lambda token: "".join(characters[b] for b in token)
-        vocabulary = {name(token): rank for token, rank in ranks.items()}
-        # Two neighbours merge whenever they make a token, lowest rank first.
-        merges = [
-            (name(token[:cut]), name(token[cut:]))
-            for token in sorted(ranks, key=ranks.get)
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        self._tokenizer = Tokenizer(BPE(vocabulary, merges, ignore_merges=True))
-        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        byte_of = {c: b for b, c in enumerate(characters)}
+    def __init__(self, rank_lines: bytes, model: str | None = None):
+        self._memory = PieceMemory(Tokenizer.from_str(model or byte_level_model(rank_lines)).model)
+        ranks = _ranks(rank_lines)
         self.token_bytes: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in vocabulary.items():
-            self.token_bytes[rank] = bytes(byte_of[c] for c in token)
-        self._split = regex.compile(PIECES).findall
-        self._known: dict[str, list[int]] = {}
-
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, list[int]]:
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids: dict[str, list[int]] = {piece: [] for piece in pieces}
-        for i, word in zip(encoding.ids, encoding.word_ids, strict=True):
-            ids[pieces[word]].append(i)
-        return ids
-
-    def encode_batch(self, texts: list[str]) -> Iterator[list[int]]:
-        """Ids of every text, encoding all new pieces of a run of texts at once."""
-        start, size = 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size < RUN_CHARS and end < len(texts):
-                continue
-            split = [self._split(t) for t in texts[start:end]]
-            known = self._known
-            new = [p for p in set(chain.from_iterable(split)) if p not in known]
-            if new:
-                fresh = self._encode_pieces(new)
-                if len(known) < REMEMBERED_PIECES:
-                    known.update((p, i) for p, i in fresh.items() if len(p) <= REMEMBERED_CHARS)
-                known = _WithFresh(known, fresh)
-            for pieces in split:
-                yield list(chain.from_iterable(map(known.__getitem__, pieces)))
-            start, size = end, 0
+        for token, rank in ranks.items():
+            self.token_bytes[rank] = token
+        self._bytes = _ragged(self.token_bytes)
+        self._decimals = _ragged([b"%d," % i for i in range(len(self.token_bytes))])
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and offsets of every slice of a column of texts."""
+        return self._memory.encode_texts(texts)
 
     def encode(self, text: str) -> list[int]:
-        return next(self.encode_batch([text]))
+        return next(self.encode_texts(pa.array([text], pa.string())))[0].tolist()
 
     def decode_bytes(self, ids) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+        return gather(*self._bytes, np.asarray(ids, np.int64))[0].tobytes()
 
     def decode(self, ids) -> str:
         return self.decode_bytes(ids).decode("utf-8", errors="replace")
 
+    def decimals(self, ids) -> bytes:
+        """The ids as decimal numbers with commas between them."""
+        return gather(*self._decimals, np.asarray(ids, np.int64))[0].tobytes()[:-1]
+
     def offsets(self, ids) -> list[tuple[int, int]]:
         """First and end character that each token covers, in part or whole."""
         data = np.frombuffer(self.decode_bytes(ids), np.uint8)
@@ -131,8 +100,15 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(rank_lines: bytes) -> ByteBpe:
-    return ByteBpe(rank_lines)
+def _loaded(rank_lines: bytes, model: str) -> ByteBpe:
+    return ByteBpe(rank_lines, model)
+
+
+def _broadcast(spark: SparkSession, vocabulary: str) -> Broadcast:
+    """The vocabulary for all workers: its size doesn't depend on the data."""
+    limit_batches(spark)
+    rank_lines = vocabulary_bytes(spark, vocabulary)
+    return spark.sparkContext.broadcast((rank_lines, byte_level_model(rank_lines)))
 
 
 def vocabulary_bytes(spark: SparkSession, path: str) -> bytes:
@@ -146,16 +122,15 @@ def vocabulary_bytes(spark: SparkSession, path: str) -> bytes:
 def encode_texts(documents: DataFrame, vocabulary: str, text_col: str = "text", with_offsets: bool = False) -> DataFrame:
     """Add ``token_ids``, and with offsets ``token_spans``, to every row.
 
-    ``vocabulary`` is the path of a rank file. It is broadcast: its size doesn't
-    depend on the data.
+    ``vocabulary`` is the path of a rank file.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_bytes(documents.sparkSession, vocabulary))
+    shared = _broadcast(documents.sparkSession, vocabulary)
     kind = "struct<ids:array<int>" + (",spans:array<struct<start:int,end:int>>" if with_offsets else "") + ">"
 
     @F.arrow_udf(kind)
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = _loaded(shared.value)
-        ids = list(bpe.encode_batch([t or "" for t in texts.to_pylist()]))
+        bpe = _loaded(*shared.value)
+        ids = [own[a:b] for own, bounds in bpe.encode_texts(texts) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         columns = {"ids": pa.array(ids, pa.list_(pa.int32()))}
         if with_offsets:
             spans = [[{"start": a, "end": b} for a, b in bpe.offsets(x)] for x in ids]
@@ -169,12 +144,12 @@ def encode_texts(documents: DataFrame, vocabulary: str, text_col: str = "text",
 
 def decode_tokens(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that every row's ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary_bytes(encoded.sparkSession, vocabulary))
+    shared = _broadcast(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = _loaded(shared.value)
-        return pa.array([bpe.decode_bytes(x.as_py() or ()) for x in ids], pa.binary())
+        bpe = _loaded(*shared.value)
+        return pa.array([bpe.decode_bytes(x.values if x.is_valid else ()) for x in ids], pa.binary())
 
     return encoded.withColumn("decoded", decode(F.col(ids_col)))
 
@@ -185,17 +160,17 @@ def token_digests(documents: DataFrame, vocabulary: str, text_col: str = "text")
     For comparing tokenizations: each text is encoded and its ids decoded where
     it lies, without sending the ids themselves to the engine and back.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_bytes(documents.sparkSession, vocabulary))
+    shared = _broadcast(documents.sparkSession, vocabulary)
 
     @F.arrow_udf("struct<n:bigint,ids:string,decoded:string>")
     def digest(texts: pa.Array) -> pa.Array:
-        bpe = _loaded(shared.value)
-        decimal = list(map(str, range(len(bpe.token_bytes))))
+        bpe = _loaded(*shared.value)
         counts, id_digests, byte_digests = [], [], []
-        for ids in bpe.encode_batch([t or "" for t in texts.to_pylist()]):
-            counts.append(len(ids))
-            id_digests.append(sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-            byte_digests.append(sha256(bpe.decode_bytes(ids)).hexdigest())
+        for ids, bounds in bpe.encode_texts(texts):
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                counts.append(b - a)
+                id_digests.append(sha256(bpe.decimals(ids[a:b])).hexdigest())
+                byte_digests.append(sha256(bpe.decode_bytes(ids[a:b])).hexdigest())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()), pa.array(byte_digests, pa.string())],
             names=["n", "ids", "decoded"],

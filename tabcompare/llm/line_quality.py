@@ -11,7 +11,8 @@ document of any length is handled where it lies.
 
 Defined results: a null or empty text has no words and is rejected; other
 columns, whatever their names, pass through unless they are named like an
-output column, which then replaces them; repeated rows are judged alike.
+output column, which then replaces them; repeated rows are judged alike; an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -166,7 +167,8 @@ def clean_lines(df: DataFrame, text_col: str = "text", rules: LineRules | None =
 
 def keep_clean(df: DataFrame, text_col: str = "text", rules: LineRules | None = None) -> DataFrame:
     """The documents that pass, in their own columns, without their failing lines."""
-    judged = clean_lines(df, text_col, rules)
-    row = F.struct(*[(F.col("clean_text") if c == text_col else df[c]).alias(c) for c in df.columns])
+    # The row in one column: none of its names can clash with a measurement.
+    nested = df.select(F.struct(*[F.col(c) for c in df.columns]).alias("row"), F.col(text_col).alias("text"))
+    row = F.struct(*[(F.col("clean_text") if c == text_col else F.col("row")[c]).alias(c) for c in df.columns])
     # A filter on the verdict would be moved below the measurements and repeat them.
-    return judged.select(F.inline(F.when(F.col("kept"), F.array(row))))
+    return clean_lines(nested, "text", rules).select(F.inline(F.when(F.col("kept"), F.array(row))))

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcompare.llm.components import connected_components
-from tabcompare.llm.textbytes import Hasher, mix, shingles, text_slices, word_ranges
+from tabcompare.llm.textbytes import Hasher, limit_batches, mix, shingles, text_slices, word_ranges
 from tabcompare.workspace import checkpoint_root
 
 
@@ -288,6 +288,7 @@ def similar_groups(texts: DataFrame, banding: Banding = Banding()) -> DataFrame:
     Returns ``id``, ``n_shingles`` and ``component_id``, the smallest id of the group (null without an id).
     """
     checkpoint_root(texts.sparkSession)
+    limit_batches(texts.sparkSession)
     described = texts.select("id", _describe(banding)("text").alias("d")).select("id", "d.*").checkpoint()
     classes = (
         described.where("set_key IS NOT NULL AND id IS NOT NULL")

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from tabcompare.llm.byte_bpe import vocabulary_bytes
 from tabcompare.llm.pieces import PieceMemory
+from tabcompare.llm.textbytes import limit_batches
 from tabcompare.workspace import work_path
 
 
@@ -45,6 +46,7 @@ def token_pieces(
     32-bit little-endian numbers.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(vocabulary_bytes(spark, tokenizer))
     kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcompare.llm.crf import ChainCrf
-from tabcompare.llm.textbytes import text_slices, word_ranges
+from tabcompare.llm.textbytes import limit_batches, text_slices, word_ranges
 
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of the random field; the first marks ordinary words.
@@ -239,6 +239,7 @@ def joined(spans: list[Span]) -> str:
 
 def find_personal_data(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (digest of the formal spans) and ``spans``."""
+    limit_batches(documents.sparkSession)
     field = documents.sparkSession.sparkContext.broadcast(default_field())
     names = [f"n_{kind}" for kind in KINDS]
 
@@ -266,6 +267,7 @@ def mask(text: str, spans: list[Span]) -> str:
 
 def mask_personal_data(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace personal data in the text column; a null text stays null."""
+    limit_batches(documents.sparkSession)
     field = documents.sparkSession.sparkContext.broadcast(default_field())
 
     @F.arrow_udf("string")

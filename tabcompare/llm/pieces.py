@@ -6,7 +6,7 @@ a worker then encodes each distinct piece once and puts the ids of every text
 together from what it remembers. What it remembers is bounded by ids and pieces,
 and forgotten as a whole when full.
 
-Pieces are told apart by a 64-bit hash. Among 500,000 remembered pieces a new one
+Pieces are told apart by a 64-bit hash. Among 200,000 remembered pieces a new one
 meets an equal hash once in 10**13.
 
 Byte-level models work on characters: every byte stands for one printable character.
@@ -30,8 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LETTER, NUMBER, SPACE = 1, 2, 3
 
 #: What a worker remembers at most before it starts anew.
-REMEMBERED_PIECES = 500_000
-REMEMBERED_IDS = 4_000_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_IDS = 2_000_000
 
 
 def byte_characters() -> list[str]:

@@ -14,9 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-#: Texts are processed in slices of about this many bytes, to bound memory.
-SLICE_BYTES = 1 << 20
+#: Texts are processed in slices of about this many bytes. Each takes about 100 times as much
+#: memory for a moment, and idle workers keep what they once had.
+SLICE_BYTES = 1 << 18
+
+#: Bytes of a batch that Spark sends to a worker, unless the session sets a limit itself.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _U64 = np.uint64
 _ODD = _U64(0x9E3779B97F4A7C15)
@@ -63,6 +69,12 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep batches of long texts small: both the engine and its workers hold several at once, outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows of about ``slice_bytes``.
 
