@@ -46,10 +46,11 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    copies = copies.withColumnRenamed("doc_id", "__id")
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mix_sources(docs.select("doc_id", "text", "source")).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
+    # The row in one column: none of its names can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    mixed = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
