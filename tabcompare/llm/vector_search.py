@@ -12,8 +12,11 @@ Each pack returns its k best per query, and these few are ranked at the end.
 
 Vectors are scaled and rounded down to integers first, so scores are exact and
 ties are real; they go to the smaller id. Defined results: vectors that are null
-or hold a null or non-finite component take no part; vectors meet only vectors
-of their own length; with fewer than k candidates all are returned.
+or hold a component that is null or not finite once scaled take no part; vectors
+meet only vectors of their own length; with fewer than k candidates all are
+returned; an id given several times counts once, with its smallest vector; a
+score outside 64 bits becomes the nearest one inside; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ from tabcompare.workspace import checkpoint_root
 PACK_CANDIDATES = 8192
 PACK_QUERIES = 1024
 LEAF_POINTS = 48
+#: Largest score, and the place of a match not yet found.
+MOST = 2**63 - 2
+NONE = -(2**63 - 1)
 
 
 @dataclass
@@ -51,7 +57,7 @@ def cover_tree(vectors: np.ndarray, points: np.ndarray | None = None) -> Node:
     away = np.sqrt(((own - center) ** 2).sum(axis=1))
     radius = float(away.max())
     node = Node(center, radius, points, [])
-    if len(points) <= LEAF_POINTS or radius == 0:
+    if len(points) <= LEAF_POINTS or radius == 0 or not np.isfinite(radius):
         return node
     # The farthest point becomes the next center until every point is near one.
     nearest, owner, k = away, np.zeros(len(points), np.int64), 0
@@ -64,6 +70,17 @@ def cover_tree(vectors: np.ndarray, points: np.ndarray | None = None) -> Node:
     return node
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of all rows of ``a`` and ``b``, which hold whole numbers."""
+    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
+    if largest < 2**53:
+        return (a @ b.T).astype(np.int64)
+    if largest < 2**62:
+        return a.astype(np.int64) @ b.astype(np.int64).T
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(a) @ whole(b).T, -MOST, MOST).astype(np.int64)
+
+
 def best_products(
     queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -71,14 +88,16 @@ def best_products(
 
     A query's own id is no candidate.
     """
-    scores = np.full((len(queries), k), -np.inf)
+    scores = np.full((len(queries), k), NONE)
     found = np.full((len(queries), k), -1, np.int64)
     if not len(queries) or not len(candidates):
         return scores, found
 
     def bound(q: Node, r: Node) -> float:
         reach = q.radius * np.linalg.norm(r.center) + r.radius * np.linalg.norm(q.center) + q.radius * r.radius
-        return float(q.center @ r.center + reach) + 1e-6
+        size = (np.linalg.norm(q.center) + q.radius) * (np.linalg.norm(r.center) + r.radius)
+        # Room for rounding, which grows with the vectors.
+        return float(q.center @ r.center + reach + 1e-12 * size) + 1e-6
 
     roots = cover_tree(queries), cover_tree(candidates)
     heap, turn = [(-bound(*roots), 0, *roots)], 0
@@ -92,13 +111,13 @@ def best_products(
         elif r.children:
             pairs = [(q, child) for child in r.children]
         else:
-            block = queries[q.points] @ candidates[r.points].T
-            block[query_ids[q.points][:, None] == ids[r.points]] = -np.inf
+            block = products(queries[q.points], candidates[r.points])
+            block[query_ids[q.points][:, None] == ids[r.points]] = NONE
             every = np.hstack([scores[q.points], block])
             names = np.hstack([found[q.points], np.broadcast_to(ids[r.points], block.shape)])
             order = np.lexsort((names, -every), axis=1)[:, :k]
             scores[q.points] = np.take_along_axis(every, order, axis=1)
-            found[q.points] = np.where(np.isinf(scores[q.points]), -1, np.take_along_axis(names, order, axis=1))
+            found[q.points] = np.where(scores[q.points] == NONE, -1, np.take_along_axis(names, order, axis=1))
             continue
         for a, b in pairs:
             turn += 1
@@ -109,7 +128,12 @@ def best_products(
 def _matrix(pack: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     values = pack.values
     ids = values.field("id").to_numpy()
-    return values.field("v").flatten().to_numpy().reshape(len(ids), -1).astype(np.float64), ids
+    vectors = values.field("v").flatten().to_numpy().reshape(len(ids), -1)
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.unique(ids[order], return_index=True)[1]]
+        return vectors[order], ids[order]
+    return vectors, ids
 
 
 def top_products(
@@ -117,12 +141,15 @@ def top_products(
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``key`` and ``score`` of the best matches of every query row."""
     checkpoint_root(vectors.sparkSession)
-    usable = F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    scaled = lambda x: x.cast("double") * scale
+    # From 2**53 on every double is a whole number, and may be too large for an integer type.
+    whole = lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+    usable = F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(scaled(x)) < float("inf")))
     rows = (
         vectors.where(F.col(vector_col).isNotNull() & usable & F.col(key).isNotNull())
         .select(
             F.col(key).cast("long").alias("id"),
-            F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("v"),
+            F.transform(vector_col, lambda x: whole(scaled(x))).alias("v"),
             is_query.alias("query"),
         )
         .withColumn("width", F.size("v"))
@@ -150,7 +177,7 @@ def top_products(
             out.append(
                 [
                     {"query_id": int(query_ids[i]), "id": int(found[i, j]), "score": int(scores[i, j])}
-                    for i, j in zip(*np.nonzero(~np.isinf(scores)), strict=True)
+                    for i, j in zip(*np.nonzero(scores != NONE), strict=True)
                 ]
             )
         return pa.array(out, pa.list_(pa.struct([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())])))
