@@ -200,13 +200,44 @@ def skew_direction(skewness: Column, threshold: float = 1.0) -> Column:
     )
 
 
+def _skewness(df: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """One row with the population skewness ``s<i>`` of each value.
+
+    The moments are taken around the mean, found by a first aggregate, so numbers that
+    are large beside their spread keep their digits. Each task sums its own part.
+    """
+    named = df.select(*[v.alias(f"v{i}") for i, v in enumerate(values)])
+    means = named.agg(*[F.avg(f"v{i}").alias(f"p{i}") for i in range(len(values))])
+    away = [F.col(f"v{i}") - F.col(f"p{i}") for i in range(len(values))]
+    # The means are a single row.
+    sums = named.join(F.broadcast(means)).agg(
+        *[
+            column
+            for i, d in enumerate(away)
+            for column in (
+                F.avg(d).alias(f"a{i}"),
+                F.avg(d * d).alias(f"b{i}"),
+                F.avg(d * d * d).alias(f"c{i}"),
+                (F.min(f"v{i}") < F.max(f"v{i}")).alias(f"varies{i}"),
+            )
+        ]
+    )
+
+    def skewness(i: int) -> Column:
+        # The rounded mean is off by a little, which a (nearly 0) puts right.
+        a, b, c = F.col(f"a{i}"), F.col(f"b{i}"), F.col(f"c{i}")
+        return F.when(F.col(f"varies{i}"), F.try_divide(c - 3 * a * b + 2 * a * a * a, F.pow(b - a * a, F.lit(1.5))))
+
+    return sums.select(*[skewness(i).alias(f"s{i}") for i in range(len(values))])
+
+
 def skewness_profile(df: DataFrame, columns: Sequence[str], threshold: float = 1.0) -> DataFrame:
     """Population skewness (m3 / m2^1.5) of each column and its direction.
 
     ``right`` above ``threshold``, ``left`` below ``-threshold``, else ``none``;
     a constant column has null skewness and direction ``none``.
     """
-    agg = df.agg(*[F.skewness(numeric_value(df, c)).alias(f"s{i}") for i, c in enumerate(columns)])
+    agg = _skewness(df, [numeric_value(df, c) for c in columns])
     return _per_column(agg, columns, {"skewness": "s"}).select(
         "column_name", "skewness", skew_direction(F.col("skewness"), threshold).alias("direction")
     )
@@ -309,41 +340,30 @@ def high_cardinality_columns(
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, role, nulls, distinct values, minimum and skewness.
 
-    Every value is unpivoted once into (column, text, minimum candidate, filled
-    value, null flag); one grouped aggregate gives nulls, minimums and skewness,
-    and one grouped pass over distinct (column, text) pairs gives the distinct
-    counts. The expressions keep the same size however many columns there are.
+    Nulls and minimums come from one aggregate over all columns, skewness from
+    two over the numeric ones. Only the distinct counts need each value on a row
+    of its own. An empty table has a row for every column, too.
     """
     fields = df.schema.fields
-    structs = []
-    for f in fields:
-        c = qcol(f.name)
-        numeric = column_role(f.dataType) == NUMERIC
-        v = numeric_value(df, f.name) if numeric else F.lit(None).cast("double")
-        if numeric and is_fractional(f.dataType):
-            v = F.when(~F.isnan(v), v)
-        structs.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                c.cast("string").alias("value"),
-                v.alias("m"),
-                (filled_value(df, f.name) if numeric else F.lit(None).cast("double")).alias("f"),
-                c.isNull().alias("is_null"),
-            )
-        )
-    long = df.select(F.inline(F.array(*structs)))
-    stats = long.groupBy("column_name").agg(
-        F.count_if("is_null").cast("bigint").alias("null_count"),
-        F.min("m").alias("minimum"),
-        F.skewness("f").alias("skewness"),
-    )
-    distinct = (
-        long.where(F.col("value").isNotNull())
-        .select("column_name", "value")
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_count"))
+    numeric = [f.name for f in fields if column_role(f.dataType) == NUMERIC]
+
+    def smallest(field: T.StructField) -> Column:
+        if field.name not in numeric:
+            return F.lit(None).cast("double")
+        value = numeric_value(df, field.name)
+        return F.min(F.when(~F.isnan(value), value) if is_fractional(field.dataType) else value)
+
+    counted = df.agg(
+        *[F.count_if(qcol(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)],
+        *[smallest(f).alias(f"m{i}") for i, f in enumerate(fields)],
     )
+    stats = _per_column(counted, df.columns, {"null_count": "n", "minimum": "m"}).drop("position")
+    if numeric:
+        skews = _per_column(_skewness(df, [filled_value(df, c) for c in numeric]), numeric, {"skewness": "s"}).drop("position")
+        stats = stats.join(skews, "column_name", "left")
+    else:
+        stats = stats.withColumn("skewness", F.lit(None).cast("double"))
+    distinct = distinct_counts(df, df.columns)
     # One row per column: small by construction.
     kinds = df.sparkSession.createDataFrame(
         [

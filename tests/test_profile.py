@@ -1,5 +1,6 @@
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -85,10 +86,23 @@ def test_table_profile_and_distinct_counts(spark):
     assert rows["b"].minimum == 0.0 and rows["k"].skewness is not None
     approx = {r.column_name: r.approx_distinct for r in profile.distinct_counts_approx(df).collect()}
     assert approx == {"k": 2, "s": 2, "x": 2, "b": 2}
+    empty = profile.table_profile(df.limit(0)).collect()
+    assert [tuple(r)[3:] for r in empty] == [(0, 0, None, None)] * 4 and [r.column_name for r in empty] == df.columns
     high = profile.high_cardinality_columns(df, limit=1).collect()
     assert [(r.column_name, r.distinct_count) for r in high] == [("s", 2)]
 
 
+def test_skewness_of_numbers_far_from_zero(spark):
+    rng = random.Random(12)
+    values = [700_000_000_000 + int(1000 * rng.random() ** 1.05) for _ in range(20_000)]
+    df = spark.createDataFrame([(v, 0.1) for v in values], "id long, same double").repartition(7)
+    got = {r.column_name: r.skewness for r in profile.skewness_profile(df, ["id", "same"]).collect()}
+    mean = Fraction(sum(values), len(values))
+    second, third = (sum((v - mean) ** k for v in values) / len(values) for k in (2, 3))
+    assert got["id"] == pytest.approx(float(third) / float(second) ** 1.5, rel=1e-10)
+    assert got["same"] is None
+
+
 def test_exact_quantiles_rank_only_bracketed_values(spark):
     df = spark.range(300_000).select(
         ((F.col("id") * 7919) % 300_007).cast("double").alias("spread"),
