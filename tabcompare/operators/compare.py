@@ -66,10 +66,20 @@ PARTITION_ROWS = 50_000
 # otherwise idle, finer partitions spread each solver step.
 REFIT_PARTITION_ROWS = 10_000
 
+# Every step of a solver starts a task for each partition, and each task reports to the
+# driver. Beyond a few for each core, partitions therefore grow in size, up to this many rows.
+PARTITIONS_PER_CORE = 3
+LARGEST_PARTITION_ROWS = 1_000_000
+
+
+def partition_count(n_rows: int, partition_rows: int, cores: int) -> int:
+    """Partitions for ``n_rows`` training rows: of ``partition_rows`` rows while the cores aren't all busy."""
+    return max(1, min(-(-n_rows // partition_rows), PARTITIONS_PER_CORE * cores), -(-n_rows // LARGEST_PARTITION_ROWS))
+
 
 def _partitioned(df: DataFrame, n_rows: int, partition_rows: int) -> DataFrame:
-    """``df`` in partitions of about ``partition_rows`` rows."""
-    target = max(1, -(-n_rows // partition_rows))
+    """``df`` in partitions of about ``partition_rows`` rows, or larger ones if those are too many."""
+    target = partition_count(n_rows, partition_rows, df.sparkSession.sparkContext.defaultParallelism)
     current = df.rdd.getNumPartitions()
     if current > target:
         return df.coalesce(target)
