@@ -143,7 +143,8 @@ class TrainingSet:
 
     def _make_solo_rows(self) -> DataFrame:
         if self._solo_rows is None:
-            target = max(1, -(-self.n_train // self.refit_partition_rows))
+            cores = self.train.sparkSession.sparkContext.defaultParallelism
+            target = partition_count(self.n_train, self.refit_partition_rows, cores)
             self._solo_rows = self.train.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
         return self._solo_rows
 
