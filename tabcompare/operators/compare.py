@@ -67,9 +67,9 @@ PARTITION_ROWS = 50_000
 REFIT_PARTITION_ROWS = 10_000
 
 # Every step of a solver starts a task for each partition, and each task reports to the
-# driver. Beyond a few for each core, partitions therefore grow in size, up to this many rows.
-PARTITIONS_PER_CORE = 3
-LARGEST_PARTITION_ROWS = 1_000_000
+# driver. Beyond one for each core, partitions therefore grow in size, up to this many rows.
+PARTITIONS_PER_CORE = 1
+LARGEST_PARTITION_ROWS = 2_000_000
 
 
 def partition_count(n_rows: int, partition_rows: int, cores: int) -> int:

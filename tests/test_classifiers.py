@@ -128,5 +128,5 @@ def test_concurrency_does_not_change_scores(spark):
 
 
 def test_partitions_follow_the_cores_not_the_rows():
-    assert [compare.partition_count(n, 10_000, 12) for n in (0, 10_001, 300_000, 5_000_000)] == [1, 2, 30, 36]
-    assert compare.partition_count(50_000_000, 10_000, 12) == 50
+    assert [compare.partition_count(n, 10_000, 12) for n in (0, 10_001, 300_000, 5_000_000)] == [1, 2, 12, 12]
+    assert compare.partition_count(50_000_000, 10_000, 12) == 25
