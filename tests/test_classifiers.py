@@ -130,3 +130,7 @@ def test_concurrency_does_not_change_scores(spark):
 def test_partitions_follow_the_cores_not_the_rows():
     assert [compare.partition_count(n, 10_000, 12) for n in (0, 10_001, 300_000, 5_000_000)] == [1, 2, 12, 12]
     assert compare.partition_count(50_000_000, 10_000, 12) == 25
+
+
+def test_more_rows_mean_fewer_fits_at_once():
+    assert [compare.fits_at_once(n, 12) for n in (0, 1_000_000, 8_000_000, 50_000_000)] == [18_000_000, 18, 2, 1]
